@@ -75,6 +75,15 @@ def row_growth(df: DataFrame, keys: Sequence[str], value: str, order: str = "dt"
     return df.withColumn(prefix + "mom_rate", rate(prev1)).withColumn(prefix + "yoy_rate", rate(prev365))
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a frame holding exactly one row (a global total) to every row of ``df``.
+
+    The one-row side is broadcast; this is how a scalar aggregate is combined
+    with detail rows without a window over the whole table.
+    """
+    return df.join(F.broadcast(one_row), how="inner")
+
+
 def month_index(c: str | Column) -> Column:
     """Months since year 0, so that calendar neighbours differ by one."""
     c = col_(c)
@@ -106,7 +115,7 @@ def minmax_score(df: DataFrame, weights: dict[str, float], within: Sequence[str]
     for c in weights:
         aggs += [F.min(F.col(c).cast("double")).alias(f"__min_{c}"), F.max(F.col(c).cast("double")).alias(f"__max_{c}")]
     bounds = df.groupBy(*within).agg(*aggs)
-    joined = df.join(F.broadcast(bounds), list(within), "left") if within else df.crossJoin(bounds)
+    joined = df.join(F.broadcast(bounds), list(within), "left") if within else attach_row(df, bounds)
     score = None
     for c, wgt in weights.items():
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")

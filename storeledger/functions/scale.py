@@ -94,9 +94,7 @@ def exact_quantiles(df: DataFrame, measures: Sequence[str], probs: Sequence[floa
         stacked = part if stacked is None else stacked.unionByName(part)
     ranked = _ranked(stacked, "measure", "v", partitions)
     counts = ranked.groupBy("measure").agg(F.max("__rank").alias("n"))
-    spark = df.sparkSession
-    probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    wanted = (counts.crossJoin(F.broadcast(probs_df))
+    wanted = (counts.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
                     .withColumn("pos", F.lit(1.0) + F.col("p") * (F.col("n") - 1))
                     .withColumn("lo", F.floor("pos").cast("long"))
                     .withColumn("hi", F.ceil("pos").cast("long")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions as dims
-from ..operators import facts, marts, summaries
+from ..operators import analysis, clickstream, facts, marts, quality, rules, summaries, trade
 from .layers import Layers, layers_for
 
 
@@ -238,3 +238,326 @@ def product_price_tiers(spark: SparkSession, root: str,
     """Price segment of every product from a threshold table."""
     products = _layers(spark, root).t.products.select("product_id", "price")
     return dims.assign_tiers(products, "price", tiers, "price_segment")
+
+
+# ---- clickstream ----------------------------------------------------------
+
+def clean_behavior_events(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned clickstream: no verbatim repeats, no user-less rows, only funnel types; parsed event time."""
+    return clickstream.clean_events(_layers(spark, root).t.user_behavior)
+
+
+def session_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, session and 30-minute window: actions, ordered behaviours, first and last time."""
+    return clickstream.session_activity(clickstream.clean_events(_layers(spark, root).t.user_behavior))
+
+
+def behavior_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of behaviour-to-next-behaviour transitions within sessions."""
+    return clickstream.behavior_transitions(clickstream.clean_events(_layers(spark, root).t.user_behavior))
+
+
+def quality_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: completeness, accuracy and timeliness of the raw clickstream."""
+    return clickstream.quality_trend_daily(_layers(spark, root).t.user_behavior)
+
+
+def user_activity_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per user over the last 30 days of clicks."""
+    return clickstream.user_activity_30d(_layers(spark, root).t.user_behavior, as_of)
+
+
+def product_funnel(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
+    """Per product: click funnel and paid orders with step rates."""
+    t = _layers(spark, root).t
+    return clickstream.product_funnel(clickstream.clean_events(t.user_behavior), t.order_details, t.shop_orders,
+                                      start, end)
+
+
+# ---- analysis -------------------------------------------------------------
+
+def sales_period_summary(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31") -> DataFrame:
+    """A range's totals against the range just before."""
+    t = _layers(spark, root).t
+    return analysis.sales_period_summary(t.shop_orders, clickstream.clean_events(t.user_behavior), start, end)
+
+
+def sales_trend(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
+    """Sales per calendar period with growth."""
+    return analysis.sales_trend(_layers(spark, root).t.shop_orders, grain)
+
+
+def weekday_comparison(spark: SparkSession, root: str, week: str = "2023-12-25") -> DataFrame:
+    """A week's weekday sales against the week before."""
+    return analysis.weekday_comparison(_layers(spark, root).t.shop_orders, week)
+
+
+def hourly_sales(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31") -> DataFrame:
+    """Sales for each of the 24 hours over a range."""
+    return analysis.hourly_sales(_layers(spark, root).t.shop_orders, start, end)
+
+
+def sales_mix(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31") -> DataFrame:
+    """Sales and shares by channel, category and region."""
+    lay = _layers(spark, root)
+    return analysis.sales_mix(lay.t.shop_orders, lay.t.order_details, lay.dim_product, start, end)
+
+
+def top_products(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31", n: int = 10,
+                 by: str = "amount", category_id=None) -> DataFrame:
+    """Top n products by amount or quantity."""
+    t = _layers(spark, root).t
+    return analysis.top_products(t.order_details, t.shop_orders, t.products, start, end, n, by, category_id)
+
+
+def product_profit(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31",
+                   cost_ratio: float = 0.6) -> DataFrame:
+    """Per product and overall: sales, cost, profit and margin."""
+    t = _layers(spark, root).t
+    return analysis.product_profit(t.order_details, t.shop_orders, t.products, start, end, cost_ratio)
+
+
+def product_daily_trend(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31",
+                        category_id=None) -> DataFrame:
+    """Daily sales for every day of a range."""
+    t = _layers(spark, root).t
+    return analysis.product_daily_trend(t.order_details, t.shop_orders, t.products, start, end, category_id)
+
+
+def region_sales(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
+    """Sales by region and city with subtotals."""
+    lay = _layers(spark, root)
+    return analysis.region_sales(lay.t.shop_orders, lay.dim_user, start, end)
+
+
+def top_regions(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31", n: int = 10,
+                by: str = "sales") -> DataFrame:
+    """Top n cities by sales or growth."""
+    return analysis.top_regions(region_sales(spark, root, start, end), n, by)
+
+
+def region_seasonality(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
+    """Region by month sales matrix."""
+    return analysis.region_seasonality(_layers(spark, root).t.shop_orders, year)
+
+
+def customer_rfm(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """RFM scores and segments with exact quintile cut points."""
+    lay = _layers(spark, root, as_of=as_of)
+    return analysis.customer_rfm(lay.t.shop_orders, lay.dim_user, as_of)
+
+
+def customer_rfm_approx(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """RFM scores and segments with approximate quintile cut points."""
+    lay = _layers(spark, root, as_of=as_of)
+    return analysis.customer_rfm(lay.t.shop_orders, lay.dim_user, as_of, approximate=True)
+
+
+def rfm_distributions(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Buyer counts per segment, region and band."""
+    return analysis.rfm_distributions(customer_rfm(spark, root, as_of))
+
+
+def user_value_layers(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Six-score value layers of buyers."""
+    return analysis.user_value_layers(_layers(spark, root).t.shop_orders, as_of)
+
+
+def churn_warning(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Churn risk per buyer."""
+    return analysis.churn_warning(_layers(spark, root).t.shop_orders, as_of)
+
+
+def daily_dashboard(spark: SparkSession, root: str, day: str = "2023-12-31") -> DataFrame:
+    """One-row dashboard for a day."""
+    lay = _layers(spark, root, start=day, end=day)
+    return analysis.daily_dashboard(lay.t.shop_orders, lay.stock_daily_balance, day)
+
+
+def purchase_vs_sales(spark: SparkSession, root: str, start: str = "2022-01-01", end: str = "2023-12-31") -> DataFrame:
+    """Per category: purchases, sales and gross profit."""
+    lay = _layers(spark, root)
+    return analysis.purchase_vs_sales(lay.purchase_lines, lay.t.order_details, lay.t.shop_orders, lay.t.products,
+                                      start, end)
+
+
+def stock_summary(spark: SparkSession, root: str, day: str = "2023-12-31") -> DataFrame:
+    """Stock position on a day, overall and by category."""
+    lay = _layers(spark, root, start=day, end=day)
+    return analysis.stock_summary(lay.stock_daily_balance, lay.t.products, day)
+
+
+def _category_roots(lay: Layers) -> DataFrame:
+    from pyspark.sql import functions as F
+    tree = dims.flatten_hierarchy(lay.t.product_categories)
+    names = lay.t.product_categories.select(F.col("category_id").alias("root_id"), F.col("category_name").alias("root_name"))
+    return tree.join(names, "root_id", "left").select("category_id", "root_name")
+
+
+def value_turnover(spark: SparkSession, root: str, as_of: str = "2023-12-31", cost_ratio: float = 0.6,
+                   benchmarks: dict | None = None) -> DataFrame:
+    """Per product: annual turnover of stock value against the root category's benchmark."""
+    from pyspark.sql import functions as F
+    lay = _layers(spark, root, start=None, end=as_of)
+    balance = summaries.stock_daily_balance(lay.t.inventory_logs, lay.t.products,
+                                            F.date_sub(dims.as_date(as_of), 364), as_of)
+    return analysis.value_turnover(balance, lay.t.order_details, lay.t.shop_orders, lay.t.products,
+                                   _category_roots(lay), as_of, cost_ratio, benchmarks)
+
+
+def turnover_overview(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Turnover overview overall and per category."""
+    return analysis.turnover_overview(value_turnover(spark, root, as_of))
+
+
+def abc_stock_classes(spark: SparkSession, root: str, day: str = "2023-12-31", cuts=(0.8, 0.95)) -> DataFrame:
+    """ABC classes by stock value on a day."""
+    lay = _layers(spark, root, start=day, end=day)
+    return analysis.abc_stock_classes(lay.stock_daily_balance, lay.t.products, day, cuts)
+
+
+def keyword_preview(spark: SparkSession, root: str, keyword: str = "", order_by: str = "product_id",
+                    descending: bool = False, page: int = 1, size: int = 20) -> DataFrame:
+    """One sorted page of keyword matches over products."""
+    return analysis.keyword_preview(_layers(spark, root).t.products, keyword, order_by, descending, page, size)
+
+
+# ---- trade ----------------------------------------------------------------
+
+def user_trade_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per user over the last 30 days: orders, range bought, payments and refunds."""
+    t = _layers(spark, root).t
+    return trade.user_trade_30d(t.shop_orders, t.order_details, t.products, t.payments, t.refunds, as_of)
+
+
+def product_trade_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per product over the last 30 days."""
+    t = _layers(spark, root).t
+    return trade.trade_30d(t.shop_orders, t.order_details, t.refunds, t.user_behavior, t.products, "product", as_of)
+
+
+def category_trade_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per category over the last 30 days."""
+    t = _layers(spark, root).t
+    return trade.trade_30d(t.shop_orders, t.order_details, t.refunds, t.user_behavior, t.products, "category", as_of)
+
+
+def brand_trade_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Per brand over the last 30 days."""
+    t = _layers(spark, root).t
+    return trade.trade_30d(t.shop_orders, t.order_details, t.refunds, t.user_behavior, t.products, "brand", as_of)
+
+
+def buyer_overview_daily(spark: SparkSession, root: str, start: str = "2022-01-01", end: str = "2023-12-31") -> DataFrame:
+    """Daily buyer overview."""
+    lay = _layers(spark, root)
+    return trade.buyer_overview_daily(lay.dim_user, lay.t.shop_orders, lay.t.payments, lay.t.refunds, start, end)
+
+
+def product_rank_change(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Per period and product: rank by paid amount and its change."""
+    t = _layers(spark, root).t
+    return trade.product_rank_change(t.order_details, t.shop_orders, grain)
+
+
+def trade_stats(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
+    """Per period trade statistics."""
+    t = _layers(spark, root).t
+    return trade.trade_stats(t.shop_orders, t.order_details, t.products, t.payments, t.refunds, grain)
+
+
+def trade_trend(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Trade measures with period-on-period and year-on-year growth."""
+    return trade.trade_trend(trade_stats(spark, root, grain), grain)
+
+
+# ---- quality --------------------------------------------------------------
+
+def _source_frames(lay: Layers) -> dict[str, DataFrame]:
+    from ..sources.tables import SOURCE_TABLES
+    return {name: lay.t.get(name) for name in SOURCE_TABLES}
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of every source table."""
+    return quality.column_profile(_source_frames(_layers(spark, root)))
+
+
+def table_volume_check(spark: SparkSession, root: str, as_of: str = "2023-12-31", min_rows: int = 1,
+                       max_age_days: int = 2) -> DataFrame:
+    """Row count and freshness per source table."""
+    return quality.table_volume_check(_source_frames(_layers(spark, root)), as_of, min_rows, max_age_days)
+
+
+def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate keys and verbatim repeated rows per source table."""
+    return quality.duplicate_key_check(_source_frames(_layers(spark, root)))
+
+
+def completeness_check(spark: SparkSession, root: str, threshold: float = 0.95) -> DataFrame:
+    """Share of raw keys reaching the next layer, per feed."""
+    from pyspark.sql import functions as F
+    lay = _layers(spark, root)
+    t = lay.t
+    pairs = [
+        ("shop_orders", t.shop_orders, "fact_order", lay.fact_order, "order_id"),
+        ("order_details", t.order_details, "fact_order_line",
+         lay.fact_order_line.where(F.col("user_id").isNotNull()), "detail_id"),
+        ("user_behavior", t.user_behavior, "clean_behavior_events", clickstream.clean_events(t.user_behavior),
+         "behavior_id"),
+        ("inventory_logs", t.inventory_logs, "fact_stock_movement",
+         lay.fact_stock_movement.join(t.products.select("product_id"), "product_id", "left_semi"), "log_id"),
+    ]
+    return quality.completeness_check(pairs, threshold)
+
+
+def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose foreign key has no parent, per reference."""
+    return quality.orphan_reference_check(_source_frames(_layers(spark, root)))
+
+
+def summary_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    """Daily summaries reconciled with the facts."""
+    lay = _layers(spark, root)
+    return quality.summary_totals_check(lay.product_sales_daily, lay.user_behavior_daily, lay.fact_order_line,
+                                        lay.t.shop_orders, lay.dim_product)
+
+
+def field_rule_check(spark: SparkSession, root: str) -> DataFrame:
+    """Field format and range rules."""
+    return quality.field_rule_check(_source_frames(_layers(spark, root)))
+
+
+def distribution_check(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
+    """Observed order-status shares against expected shares."""
+    return quality.distribution_check(_layers(spark, root).t.shop_orders, tolerance=tolerance)
+
+
+# ---- rules ----------------------------------------------------------------
+
+def price_as_of_order(spark: SparkSession, root: str) -> DataFrame:
+    """Logged price in effect at each order line's time."""
+    t = _layers(spark, root).t
+    return rules.price_as_of_order(t.order_details, t.price_history)
+
+
+def refresh_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Stock recomputed from the ledger against the products' stock snapshot."""
+    t = _layers(spark, root).t
+    return rules.refresh_stock(t.products.select("product_id", "stock"), t.inventory_logs, t.products)
+
+
+def tag_order_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's source and promotion re-derived from campaign windows."""
+    t = _layers(spark, root).t
+    return rules.tag_campaigns(t.shop_orders, t.promotions)
+
+
+def supplier_stability_score(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Supplier stability from cooperation length and credit."""
+    return rules.supplier_stability(_layers(spark, root).t.supplier_profiles, as_of)
+
+
+def stock_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Safety, minimum, reorder-point and maximum stock per product."""
+    return rules.stock_policy(_layers(spark, root).t.products)
