@@ -561,3 +561,61 @@ def supplier_stability_score(spark: SparkSession, root: str, as_of: str = "2023-
 def stock_policy(spark: SparkSession, root: str) -> DataFrame:
     """Safety, minimum, reorder-point and maximum stock per product."""
     return rules.stock_policy(_layers(spark, root).t.products)
+
+
+# ---- jobs that write ------------------------------------------------------
+# Each writes under ``<warehouse dir>/storeledger/<job name>`` of the session
+# and returns what it wrote, read back.
+
+def _out(spark: SparkSession, name: str) -> str:
+    from ..session import shared_dir
+    return shared_dir(spark, f"storeledger/{name}")
+
+
+def land_source_tables(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Land the eight shop feeds into the raw layer; rows per feed and business date."""
+    from . import jobs
+    return jobs.land_source_tables(spark, root, _out(spark, "land_source_tables"), run_time)
+
+
+def land_payment_refund_feeds(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00",
+                              run_date: str = "2024-01-01") -> DataFrame:
+    """Land payments and refunds with a dated archive copy; rows per feed and business date."""
+    from . import jobs
+    return jobs.land_payment_refund_feeds(spark, root, _out(spark, "land_payment_refund_feeds"), run_time, run_date)
+
+
+def daily_warehouse_run(spark: SparkSession, root: str, start: str = "2023-12-01", end: str = "2023-12-31") -> DataFrame:
+    """Run every layer for a date range; rows per output table and partition written."""
+    from . import jobs
+    return jobs.daily_warehouse_run(spark, root, _out(spark, "daily_warehouse_run"), start, end)
+
+
+def publish_serving_slice(spark: SparkSession, root: str, dt: str = "2023-12-31") -> DataFrame:
+    """Publish one day's slice of four summaries and thirteen marts; rows per published table."""
+    from . import jobs
+    return jobs.publish_serving_slice(spark, root, _out(spark, "serving"), dt)
+
+
+def export_user_order_stats(spark: SparkSession, root: str, run_date: str = "2024-01-01") -> DataFrame:
+    """Per user and order day statistics, archived as a dated Parquet copy."""
+    from . import jobs
+    return jobs.export_user_order_stats(spark, root, _out(spark, "export_user_order_stats"), run_date)
+
+
+def expire_old_partitions(spark: SparkSession, root: str, as_of: str = "2023-12-31", dry_run: bool = True) -> DataFrame:
+    """Partitions past their layer's retention (listed on a dry run, archived and dropped otherwise)."""
+    from . import jobs
+    return jobs.expire_old_partitions(spark, root, _out(spark, "expire_old_partitions"), as_of, dry_run)
+
+
+def clickstream_daily_job(spark: SparkSession, root: str, dt: str = "2023-12-31") -> DataFrame:
+    """One arrival day of clicks: cleaned, sessionised and written with its transitions."""
+    from . import jobs
+    return jobs.clickstream_daily_job(spark, root, _out(spark, "clickstream_daily_job"), dt)
+
+
+def quality_report(spark: SparkSession, root: str, run_date: str = "2024-01-01") -> DataFrame:
+    """All checks in one results table written by run date."""
+    from . import jobs
+    return jobs.quality_report(spark, root, _out(spark, "quality_report"), run_date)
