@@ -51,6 +51,12 @@ def mean_of(c: str | Column) -> Column:
     return (F.sum(c).cast("double") / F.count(c)).cast("double")
 
 
+def mean_exact(c: str | Column) -> Column:
+    """Mean of a double column summed in decimal, so that rounding the mean does not depend on row order."""
+    c = col_(c)
+    return F.sum(c.cast("decimal(38,12)")).cast("double") / F.count(c)
+
+
 def rnd(c: str | Column, places: int) -> Column:
     """Round a double half away from zero."""
     return F.round(col_(c).cast("double"), places)

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.metrics import (growth_or_zero, ladder, mean_of, minmax_score, month_index, period_value,
-                                 rank_by, ratio_or_zero, rnd)
+from ..functions.metrics import (growth_or_zero, ladder, mean_exact, mean_of, minmax_score, month_index,
+                                 period_value, rank_by, ratio_or_zero, rnd)
 from .dimensions import as_date
 
 
@@ -229,9 +229,9 @@ def operations_overall_daily(user_daily: DataFrame, order_summary: DataFrame, st
               .agg(ratio_or_zero(F.count(F.when(F.col("is_promotion"), 1)), F.count(F.lit(1))).alias("__promo")))
     stock = (in_range(stock_health, "dt", start, end).groupBy("dt")
              .agg(ratio_or_zero(F.count(F.when(F.col("stock_status") == "normal", 1)), F.count(F.lit(1))).alias("__normal"),
-                  F.avg("stock_health_score").alias("__health")))
+                  mean_exact("stock_health_score").alias("__health")))
     sup = (in_range(supplier_daily, "dt", start, end).groupBy("dt")
-           .agg(F.avg("supplier_score").alias("__score")))
+           .agg(mean_exact("supplier_score").alias("__score")))
     j = users.join(orders, "dt").join(stock, "dt").join(sup, "dt")
     return j.select("dt", "total_users", rnd("__sales", 2).alias("total_sales"), rnd("__avg", 2).alias("avg_customer_value"),
                     rnd("__promo", 4).alias("promotion_order_rate"), rnd("__normal", 4).alias("normal_stock_rate"),

@@ -514,9 +514,11 @@ OPERATIONS_OVERALL_DAILY = _with(DIM_USER_CTE, DIM_PRODUCT_CTE, DIM_SUPPLIER_CTE
 , u AS (SELECT dt, count(DISTINCT user_id) AS total_users, sum(total_amount) AS sales,
                CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_amt FROM ubd GROUP BY dt),
 o AS (SELECT dt, count(*) FILTER (WHERE is_promotion)::DOUBLE / count(*) AS promo FROM order_summary GROUP BY dt),
-s AS (SELECT dt, count(*) FILTER (WHERE stock_status = 'normal')::DOUBLE / count(*) AS normal, avg(stock_health_score) AS health
+s AS (SELECT dt, count(*) FILTER (WHERE stock_status = 'normal')::DOUBLE / count(*) AS normal,
+             CAST(sum(CAST(stock_health_score AS DECIMAL(38,12))) AS DOUBLE) / count(stock_health_score) AS health
       FROM ihd GROUP BY dt),
-p AS (SELECT dt, avg(supplier_score) AS score FROM spd GROUP BY dt)
+p AS (SELECT dt, CAST(sum(CAST(supplier_score AS DECIMAL(38,12))) AS DOUBLE) / count(supplier_score) AS score
+      FROM spd GROUP BY dt)
 SELECT u.dt, u.total_users, {_round('u.sales::DOUBLE', 2)} AS total_sales, {_round('u.avg_amt', 2)} AS avg_customer_value,
        {_round('o.promo', 4)} AS promotion_order_rate, {_round('s.normal', 4)} AS normal_stock_rate,
        {_round('s.health', 2)} AS avg_stock_health, {_round('p.score', 2)} AS avg_supplier_score
