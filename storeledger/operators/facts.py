@@ -45,22 +45,28 @@ def promotion_discount_expr() -> F.Column:
                   ).otherwise(F.lit(0)).cast("decimal(24,2)")
 
 
-def fact_order_line(lines: DataFrame, orders: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Each order line with its order's context and product attributes.
+def order_line_context(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with their order's user, promotion, status, delivery days and date, and the promotion discount.
 
     The order is joined on ``order_id`` alone; a line of a missing order keeps
     NULL order fields. ``discount_amount`` is recomputed, the stored one ignored.
     """
     o = orders.select("order_id", "user_id", "promotion_id", "order_status", "delivery_days",
                       F.to_date("created_at").alias("dt"))
-    p = dim_product.select("product_id", "product_name", "category_id", "category_name", "supplier_id")
     return (lines.join(o, "order_id", "left")
-                 .join(p, "product_id", "left")
                  .select("detail_id", "order_id", "product_id", "user_id", "promotion_id", "order_status",
-                         "delivery_days", "product_name", "category_id", "category_name", "supplier_id",
-                         "quantity", "unit_price", "original_price", "total_price",
-                         promotion_discount_expr().alias("discount_amount"),
-                         "rating", "is_promotion_price", "dt"))
+                         "delivery_days", "quantity", "unit_price", "original_price", "total_price",
+                         promotion_discount_expr().alias("discount_amount"), "rating", "is_promotion_price", "dt"))
+
+
+def fact_order_line(lines: DataFrame, orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Each order line with its order's context and product attributes (NULL for unknown products)."""
+    p = dim_product.select("product_id", "product_name", "category_id", "category_name", "supplier_id")
+    return (order_line_context(lines, orders).join(p, "product_id", "left")
+            .select("detail_id", "order_id", "product_id", "user_id", "promotion_id", "order_status",
+                    "delivery_days", "product_name", "category_id", "category_name", "supplier_id",
+                    "quantity", "unit_price", "original_price", "total_price", "discount_amount",
+                    "rating", "is_promotion_price", "dt"))
 
 
 def signed_quantity(outbound: Iterable[int] = (2,)) -> F.Column:
@@ -113,7 +119,7 @@ def fact_promotion(promotions: DataFrame, order_lines: DataFrame) -> DataFrame:
     Lines are aggregated per promotion first; the promotion list then drives a
     left join, so unused promotions show zeros and unknown promotion ids drop.
     """
-    agg = (order_lines.where(F.col("is_promotion_price") == F.lit(True)) .where(F.col("promotion_id").isNotNull())
+    agg = (order_lines.where((F.col("is_promotion_price") == F.lit(True)) & F.col("promotion_id").isNotNull())
            .groupBy("promotion_id")
            .agg(F.countDistinct("order_id").alias("order_count"),
                 F.countDistinct("user_id").alias("participant_count"),

@@ -191,7 +191,7 @@ def daily_warehouse_run(spark: SparkSession, root: str, out_root: str, start="20
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     land_source_tables(spark, root, out_root, run_time, start=start, end=end)
     lay = Layers(load_tables(spark, root), as_of=str(end), start="2022-01-01", end=str(end))
-    for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "stock_daily_balance",
+    for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
                  "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
         lay.__dict__[name] = cut_lineage(getattr(lay, name))
     counts = []
@@ -224,7 +224,7 @@ def publish_serving_slice(spark: SparkSession, root: str, target_root: str, dt="
     day = _dt.date.fromisoformat(str(dt))
     month_start = day.replace(day=1)
     lay = Layers(load_tables(spark, root), as_of=str(day), start="2022-01-01", end=str(day))
-    for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "stock_daily_balance",
+    for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
                  "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
         lay.__dict__[name] = cut_lineage(getattr(lay, name))
     outputs = warehouse_outputs(lay, month_start, day)

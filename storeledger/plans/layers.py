@@ -38,6 +38,14 @@ class Layers:
     def dim_product(self) -> DataFrame:
         return dims.dim_product(self.t.products, self.t.product_categories, self.t.supplier_profiles, self.as_of)
 
+    @cached_property
+    def product_keys(self) -> DataFrame:
+        """``(product_id, category_id)`` of the products in the dimension, without the name lookups."""
+        from pyspark.sql import functions as F
+        return dims.dim_snapshot(self.t.products.select("product_id", "category_id", "created_at", "updated_at"),
+                                 "product_id", ["product_id", "category_id"], self.as_of,
+                                 F.to_date("created_at")).drop("dt")
+
     @cached_property
     def dim_supplier(self) -> DataFrame:
         return dims.dim_supplier(self.t.supplier_profiles, self.as_of)
@@ -55,6 +63,11 @@ class Layers:
     def fact_order_line(self) -> DataFrame:
         return facts.fact_order_line(self.t.order_details, self.t.shop_orders, self.dim_product)
 
+    @cached_property
+    def order_line_context(self) -> DataFrame:
+        """Order lines with their order's context, without product lookups (for jobs that need no names)."""
+        return facts.order_line_context(self.t.order_details, self.t.shop_orders)
+
     @cached_property
     def fact_stock_movement(self) -> DataFrame:
         return facts.fact_stock_movement(self.t.inventory_logs, self.t.products)
@@ -66,11 +79,11 @@ class Layers:
     # summaries
     @cached_property
     def product_sales_daily(self) -> DataFrame:
-        return summaries.product_sales_daily(self.fact_order_line, self.dim_product)
+        return summaries.product_sales_daily(self.order_line_context, self.product_keys)
 
     @cached_property
     def user_behavior_daily(self) -> DataFrame:
-        return summaries.user_behavior_daily(self.fact_order, self.fact_order_line, self.dim_user)
+        return summaries.user_behavior_daily(self.fact_order, self.order_line_context, self.dim_user)
 
     @cached_property
     def supplier_daily_counts(self) -> DataFrame:
@@ -98,7 +111,7 @@ class Layers:
 
     @cached_property
     def inventory_turnover_summary(self) -> DataFrame:
-        return summaries.inventory_turnover_summary(self.fact_stock_movement, self.fact_order_line, self.dim_product,
+        return summaries.inventory_turnover_summary(self.fact_stock_movement, self.order_line_context, self.dim_product,
                                                     self.as_of)
 
 

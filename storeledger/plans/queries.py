@@ -68,7 +68,7 @@ def fact_price_change(spark: SparkSession, root: str) -> DataFrame:
 def fact_promotion(spark: SparkSession, root: str) -> DataFrame:
     """Per promotion: orders, participants, discount, sales and return ratio of its promotion-priced lines."""
     lay = _layers(spark, root)
-    return facts.fact_promotion(lay.t.promotions, lay.fact_order_line)
+    return facts.fact_promotion(lay.t.promotions, lay.order_line_context)
 
 
 def fact_payment(spark: SparkSession, root: str, success_status=("success",)) -> DataFrame:
@@ -128,7 +128,7 @@ def user_lifetime_stats(spark: SparkSession, root: str, as_of: str = "2023-12-31
 def product_lifetime_stats(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
     """Every product's lifetime sales with its category."""
     lay = _layers(spark, root, as_of=as_of)
-    return summaries.product_lifetime_stats(lay.dim_product, lay.fact_order_line, as_of)
+    return summaries.product_lifetime_stats(lay.dim_product, lay.order_line_context, as_of)
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -519,7 +519,7 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 def summary_totals_check(spark: SparkSession, root: str) -> DataFrame:
     """Daily summaries reconciled with the facts."""
     lay = _layers(spark, root)
-    return quality.summary_totals_check(lay.product_sales_daily, lay.user_behavior_daily, lay.fact_order_line,
+    return quality.summary_totals_check(lay.product_sales_daily, lay.user_behavior_daily, lay.order_line_context,
                                         lay.t.shop_orders, lay.dim_product)
 
 
