@@ -7,6 +7,13 @@ emitted once, after the watermark passes its end (append mode). De-duplication
 includes the event time, so its state is evicted with the watermark. Progress
 and state live in the checkpoint folder, so a stopped query resumes without
 emitting a window twice or losing one.
+
+Spark judges late rows in a micro-batch against the watermark as it stood one
+batch earlier when stateful steps are chained (here de-duplication, then
+windows). When days arrive over time a trigger without new rows falls between
+them and the threshold is current; a feed that lands several days at once
+should close each day with an empty file so each day is judged against all
+earlier ones.
 """
 
 from __future__ import annotations
