@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 from .components import connected_components
 from .passages import keyed, original_key
 from .shared_keys import shared_keys
+from .steps import finish_step, release_shuffles
 from .text_arrays import shingle_sets, text_slices
 
 #: Set elements that one task joins at once.
@@ -115,6 +115,8 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
     NULL) have an empty set and link with nothing, nor do rows with a NULL key, whose
     component is NULL. Other columns are left out.
     """
+    release_shuffles(docs.sparkSession)
+
     def allowed(n):
         """Elements that a linked partner may lack."""
         return n - (n * percent + 99) // 100
@@ -130,7 +132,7 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
                 for i, own in enumerate(shingle_sets(raw, offsets, words), start=first):
                     n = len(own)
                     size.append(n)
-                    found = len(shared[i].as_buffer()) // 8 if shared[i].is_valid else 0
+                    found = int.from_bytes(shared[i].as_py(), "little") if shared[i].is_valid else 0
                     similar = n > 0 and found >= 1 + n * percent // 1000
                     digest.append(int(np.bitwise_xor.reduce(own * own) ^ np.add.reduce(own)) >> 1 if similar else None)
                     elements.append(own.view(np.int64) if similar else None)
@@ -138,8 +140,8 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.int64()), pa.array(elements, pa.list_(pa.int64()))],
                 ["doc", "n", "digest", "elements"])
 
-    shared = shared_keys(docs, smallest, key, text).hint("shuffle_hash")
-    measured = cut_lineage(keyed(docs, key, text).join(shared, "doc", "left")
+    shared = shared_keys(docs, smallest, key, text, count_only=True).hint("shuffle_hash")
+    measured = finish_step(keyed(docs, key, text).join(shared, "doc", "left")
                            .mapInArrow(measure, "doc long, n long, digest long, elements array<long>"))
     similar = measured.where("digest is not null")
     classes = similar.groupBy("digest", "n").agg(F.min("doc").alias("first"))
@@ -147,7 +149,7 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
 
     elements = sets.select("doc", "n", F.explode("elements").alias("e"))
     common = elements.groupBy("e").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = cut_lineage(
+    ordered = finish_step(
         elements.join(common, "e").groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("df", "e"))).alias("common"))
         .where(F.size("common") > 0).withColumn("open", F.size("common") - F.col("n") + (F.col("n") - F.ceil(F.col("n") * percent / 100)) + 1)
         .where("open > 0"))

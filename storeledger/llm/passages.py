@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shared_keys import shared_keys
+from .steps import finish_step, release_shuffles
 from .text_arrays import ragged, text_slices
 
 #: Bytes of distinct stretches that are indexed at once; more only if one anchor has more.
@@ -149,11 +150,12 @@ def repeated_spans(docs: DataFrame, runs_of: Callable[[np.ndarray, np.ndarray],
         if members:
             yield answer()
 
+    release_shuffles(docs.sparkSession)
     own = keyed(docs, key, text)
     shared = shared_keys(docs, anchors, key, text).hint("shuffle_hash")
     dealt = own.join(shared, "doc").mapInArrow(stretches, "anchor long, doc long, unit long, body binary")
     found = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "doc long, start long, end long")
-    return found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return finish_step(found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
 def covered(spans: pa.Scalar, units: int) -> np.ndarray:

@@ -59,20 +59,26 @@ def _groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def shared_keys(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                key: str = "doc_id", text: str = "text") -> DataFrame:
+                key: str = "doc_id", text: str = "text", count_only: bool = False) -> DataFrame:
     """``doc`` and ``keys`` (packed unsigned 64-bit, sorted) for every document with shared keys.
 
+    With ``count_only`` the keys stay behind and ``keys`` holds their number alone.
     ``keys_of`` gets the bytes and offsets of a slice of texts and returns the row and
     the key of each entry. Rows without a ``key`` are left out.
     """
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def answer(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        if count_only:
+            owners, keys = np.unique(owners, return_counts=True)
+        return _pack(_entries(keys, owners), _doc_target(owners, targets), 1)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
         def flush():
             keys, owners, shared = _groups(*(np.concatenate(x) for x in zip(*held))) if held else _groups(np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            yield _pack(_entries(keys[shared], owners[shared]), _doc_target(owners[shared], targets), 1)
+            yield answer(keys[shared], owners[shared])
             known = keys[shared]
             known = known[np.concatenate([[True], known[1:] != known[:-1]])] if len(known) else known
             rest = _entries(np.concatenate([keys[~shared], known]), np.concatenate([owners[~shared], np.full(len(known), _KNOWN)]))
@@ -102,7 +108,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
             entries = np.concatenate(waiting)
             keys, owners, shared = _groups(entries["key"], entries["doc"])
             shared &= owners != _KNOWN
-            yield _pack(_entries(keys[shared], owners[shared]), _doc_target(owners[shared], targets), 1)
+            yield answer(keys[shared], owners[shared])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.frombuffer(packed.as_buffer(), dtype=_ENTRY) for batch in batches for packed in batch.column(2)]
@@ -113,6 +119,9 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
         order = np.lexsort((keys, owners))
         keys, owners = keys[order], owners[order]
         first = np.concatenate([[0], np.flatnonzero(np.diff(owners)) + 1, [len(keys)]])
+        if count_only:
+            keys, owners = np.add.reduceat(keys, first[:-1]), owners[first[:-1]]
+            first = np.arange(len(keys) + 1)
         for at in range(0, len(first) - 1, 5000):
             cuts = first[at:at + 5001]
             yield pa.RecordBatch.from_arrays(
