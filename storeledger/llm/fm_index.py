@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .passages import Found, Runs, anchor_runs, covered, keyed, original_key, repeated_spans, sliding_min, spans_of
-from .text_arrays import find_words, ngram_hashes, text_slices
+from .text_arrays import find_words, ngram_hashes, order_pairs, text_slices
 
 #: Words of the n-grams whose least hash anchors a window.
 ANCHOR_WORDS = 6
@@ -50,15 +50,12 @@ class WaveletMatrix:
 
 def sort_suffixes(values: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in the order of their first ``depth`` values or more."""
-    rank, reach = values.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
+    rank, reach, order = values.astype(np.int64), 1, np.zeros(0, dtype=np.int64)
     while reach < depth:
         follow = np.zeros(len(rank), dtype=np.int64)
         follow[:-reach] = rank[reach:] + 1
-        key = rank << 32 | follow
-        order = np.argsort(key, kind="stable")
-        step = np.concatenate([[0], np.diff(key[order]) != 0])
-        rank[order] = np.cumsum(step)
+        order, new = order_pairs(rank, follow)
+        rank[order] = np.cumsum(new) - 1
         reach *= 2
     return order
 

@@ -27,7 +27,7 @@ from .steps import finish_step, release_shuffles
 from .text_arrays import ragged, text_slices
 
 #: Bytes of distinct stretches that are indexed at once; more only if one anchor has more.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 3 << 19
 _NO_KEY = np.iinfo(np.int64).min + 1
 
 #: (row, anchor, first unit, first byte, end byte) of the runs of windows with one anchor.
@@ -152,7 +152,7 @@ def repeated_spans(docs: DataFrame, runs_of: Callable[[np.ndarray, np.ndarray],
 
     release_shuffles(docs.sparkSession)
     own = keyed(docs, key, text)
-    shared = shared_keys(docs, anchors, key, text).hint("shuffle_hash")
+    shared = finish_step(shared_keys(docs, anchors, key, text)).hint("shuffle_hash")
     dealt = own.join(shared, "doc").mapInArrow(stretches, "anchor long, doc long, unit long, body binary")
     found = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "doc long, start long, end long")
     return finish_step(found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .passages import Found, Runs, anchor_runs, covered, keyed, original_key, repeated_spans, sliding_min, spans_of
-from .text_arrays import mix, ragged, text_slices
+from .text_arrays import mix, order_pairs, ragged, text_slices
 
 #: Bytes of the n-grams whose least hash anchors a window.
 ANCHOR_BYTES = 16
@@ -33,18 +33,31 @@ def rolling_hash(raw: np.ndarray, width: int) -> np.ndarray:
     return mix(h)
 
 
-def ranks(values: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
-    """Rank of every place by the next ``depth`` values or more, not reading past its end; equals share a rank."""
-    rank, reach = values.astype(np.int64) + 1, 1
-    places = np.arange(len(values))
-    while True:
-        follow = np.where(places + reach < ends, rank[np.minimum(places + reach, len(rank) - 1)], 0)
-        key = rank << 32 | follow
-        order = np.argsort(key)
-        rank[order] = np.cumsum(np.concatenate([[1], np.diff(key[order]) != 0]))
+def ranks(values: np.ndarray, ends: np.ndarray, depth: int, reach: int = 1) -> np.ndarray:
+    """Rank of every place by the next ``depth`` values or more, not reading past its end; equals share a rank.
+
+    Each of ``values`` stands for ``reach`` values from its place on.
+    """
+    rank = np.empty(len(values), dtype=np.int64)
+    order, new = order_pairs(values.astype(np.int64), np.zeros(len(values), dtype=np.int64))
+    rank[order] = np.cumsum(new)
+    while reach < depth:
+        follow = np.zeros(len(rank), dtype=np.int64)
+        follow[:-reach] = rank[reach:]
+        follow[np.arange(len(rank)) + reach >= ends] = 0
+        order, new = order_pairs(rank, follow)
+        rank[order] = np.cumsum(new)
         reach *= 2
-        if reach >= depth:
-            return rank
+    return rank
+
+
+def first_four(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Four bytes from every place on as one number, less where the end comes first."""
+    out, places = np.zeros(len(raw), dtype=np.int64), np.arange(len(raw))
+    padded = np.append(raw, np.zeros(4, dtype=np.uint8)).astype(np.int64) + 1
+    for k in range(4):
+        out = out << 9 | np.where(places + k < ends, padded[k:k + len(raw)], 0)
+    return out
 
 
 def repeated_windows(raw: np.ndarray, offsets: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
@@ -68,7 +81,8 @@ def repeated_windows(raw: np.ndarray, offsets: np.ndarray, owner: np.ndarray, wi
     _, sample, phrase = np.unique(mix(content) + final, return_index=True, return_inverse=True)
     # dictionary: every distinct phrase once
     take, entry = ragged(np.stack([begin, stop], axis=1).ravel(), 2 * sample)
-    suffix = ranks(raw[take], np.repeat(entry[1:], np.diff(entry)), width)
+    entry_ends = np.repeat(entry[1:], np.diff(entry))
+    suffix = ranks(first_four(raw[take], entry_ends), entry_ends, width, reach=4)
     # parse: ranks of the phrase sequence within its stretch
     first = np.searchsorted(begin, offsets)
     parse = ranks(suffix[entry[phrase]], np.repeat(first[1:], np.diff(first)), width)
@@ -78,8 +92,8 @@ def repeated_windows(raw: np.ndarray, offsets: np.ndarray, owner: np.ndarray, wi
         return windows
     inside = np.searchsorted(begin, windows, side="right") - 1
     after = np.where(final[inside], 0, np.append(parse, 0)[inside + 1])
-    key = suffix[entry[phrase[inside]] + windows - begin[inside]] << 32 | after
-    windows = windows[np.argsort(key)]
+    order, _ = order_pairs(suffix[entry[phrase[inside]] + windows - begin[inside]], after)
+    windows = windows[order]
     eight = np.ndarray(len(raw) - 7, dtype="<u8", buffer=raw.tobytes(), strides=(1,))
     equal = np.ones(len(windows) - 1, dtype=bool)
     for skip in [*range(0, width - 7, 8), width - 8]:

@@ -39,6 +39,19 @@ def ragged(offsets: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(out[-1]) + np.repeat(offsets[:-1][pick] - out[:-1], size), out
 
 
+def order_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of pairs of non-negative integers, and whether each ordered pair differs from the one before."""
+    if not len(high):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
+    place, right = int(len(high) - 1).bit_length(), int(low.max()).bit_length()
+    if int(high.max()).bit_length() + right + place <= 63:  # sorting packed values is much faster than sorting their places
+        packed = np.sort(high << (right + place) | low << place | np.arange(len(high)))
+        order, key = packed & ((1 << place) - 1), packed >> place
+        return order, np.concatenate([[True], key[1:] != key[:-1]])
+    order = np.lexsort((low, high))
+    return order, np.concatenate([[True], (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)])
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, UTF-8 bytes, offsets) for runs of rows of at most ``limit`` bytes.
 
