@@ -91,18 +91,19 @@ def repeated_spans(docs: DataFrame, runs_of: Callable[[np.ndarray, np.ndarray],
             ids, shared = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
             for first, raw, offsets in text_slices(batch.column(1)):
                 row, anchor, unit, begin, end = runs_of(raw, offsets)
+                anchor = (anchor >> np.uint64(32)).astype(np.uint32)
                 cuts = np.searchsorted(row, np.arange(len(offsets)))
                 keep = np.zeros(len(row), dtype=bool)
                 for i in range(len(offsets) - 1):
                     a, b = cuts[i], cuts[i + 1]
                     if b > a:
-                        own = np.frombuffer(shared[first + i].as_buffer(), dtype=np.uint64)
+                        own = np.frombuffer(shared[first + i].as_buffer(), dtype=np.uint32)
                         at = np.minimum(np.searchsorted(own, anchor[a:b]), len(own) - 1)
                         keep[a:b] = own[at] == anchor[a:b]
                 keep = np.flatnonzero(keep)
                 data = raw.tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor[keep].view(np.int64)), pa.array(ids[first + row[keep]]), pa.array(unit[keep].astype(np.int64)),
+                    pa.array(anchor[keep].view(np.int32)), pa.array(ids[first + row[keep]]), pa.array(unit[keep].astype(np.int64)),
                     pa.array([data[a:b] for a, b in zip(begin[keep].tolist(), end[keep].tolist())], pa.binary())], ["anchor", "doc", "unit", "body"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +154,7 @@ def repeated_spans(docs: DataFrame, runs_of: Callable[[np.ndarray, np.ndarray],
     release_shuffles(docs.sparkSession)
     own = keyed(docs, key, text)
     shared = finish_step(shared_keys(docs, anchors, key, text)).hint("shuffle_hash")
-    dealt = own.join(shared, "doc").mapInArrow(stretches, "anchor long, doc long, unit long, body binary")
+    dealt = own.join(shared, "doc").mapInArrow(stretches, "anchor int, doc long, unit long, body binary")
     found = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "doc long, start long, end long")
     return finish_step(found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 

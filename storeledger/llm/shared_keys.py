@@ -60,7 +60,7 @@ def _groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def shared_keys(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
                 key: str = "doc_id", text: str = "text", count_only: bool = False) -> DataFrame:
-    """``doc`` and ``keys`` (packed unsigned 64-bit, sorted) for every document with shared keys.
+    """``doc`` and ``keys`` (the upper 32 bits of each, packed and sorted) for every document with shared keys.
 
     With ``count_only`` the keys stay behind and ``keys`` holds their number alone.
     ``keys_of`` gets the bytes and offsets of a slice of texts and returns the row and
@@ -122,6 +122,8 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tup
         if count_only:
             keys, owners = np.add.reduceat(keys, first[:-1]), owners[first[:-1]]
             first = np.arange(len(keys) + 1)
+        else:
+            keys = (keys >> np.uint64(32)).astype(np.uint32)
         for at in range(0, len(first) - 1, 5000):
             cuts = first[at:at + 5001]
             yield pa.RecordBatch.from_arrays(
