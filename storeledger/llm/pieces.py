@@ -25,15 +25,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from .text_arrays import ragged, text_slices
 
 SPACE, LINE_END = 0x20, 0x0A
+#: Bytes of text whose lattices are held at once.
+SLICE = 1 << 19
 _MARK = "\u2581"  # how the vocabulary writes a space
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -186,7 +187,7 @@ class Vocabulary:
 class Encoder:
     """A vocabulary with the segmentations of recently seen words."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
         self.vocabulary, self.keep = vocabulary, keep
         self.search = lru_cache(maxsize=20_000)(vocabulary.best)
         self._clear()
@@ -268,41 +269,54 @@ def _shared_model(docs: DataFrame, model_file: str) -> str:
     return model_file.rstrip("/").rpartition("/")[2]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", n: int = 3) -> DataFrame:
+def _extended(docs: DataFrame, added: T.StructType) -> tuple[DataFrame, T.StructType]:
+    """The input without columns that are to be replaced, and the schema with the added ones."""
+    kept = docs.drop(*added.names)
+    return kept, T.StructType(kept.schema.fields + added.fields)
+
+
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", n: int = 3, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, ``score`` and ``alternatives`` (the next ``n - 1`` segmentations).
 
     An alternative lists edits of the best ids: at index ``at`` of ``token_ids``,
-    ``drop`` ids are replaced by ``ids``. NULL texts give NULLs, empty texts an
-    empty array. Columns of these names are replaced.
+    ``drop`` ids are replaced by ``ids``. ``verify`` decodes every text again and tells
+    in ``restored`` whether it came back unchanged. NULL texts give NULLs, empty texts
+    an empty array. Columns of these names are replaced.
     """
     name = _shared_model(docs, model_file)
+    added = T.StructType([*ENCODED.fields, T.StructField("n_tokens", T.IntegerType())]
+                         + [T.StructField("restored", T.BooleanType())] * verify)
+    kept, schema = _extended(docs, added)
+    types = [field.type for field in to_arrow_schema(added)]
+    at = kept.columns.index(text)
 
-    @F.pandas_udf(ENCODED)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(SparkFiles.get(name)))
-        for texts in batches:
-            rows = []
-            for _, raw, offsets in text_slices(pa.array(texts, pa.large_string(), from_pandas=True)):
-                rows += encode_slice(encoder, raw, offsets, n)
-            yield pd.DataFrame(rows, columns=ENCODED.names, dtype=object)
+        for batch in batches:
+            for first, raw, offsets in text_slices(batch.column(at), SLICE):
+                part = batch.slice(first, len(offsets) - 1)
+                null = part.column(at).is_null().to_pylist()
+                rows = [(None,) * 3 if gone else row for gone, row in zip(null, encode_slice(encoder, raw, offsets, n))]
+                columns = [*zip(*rows), [None if ids is None else len(ids) for ids, _, _ in rows]]
+                if verify:
+                    columns.append([None if row[0] is None else decode_ids(encoder.vocabulary, row[0]).encode() == raw[a:b].tobytes()
+                                    for row, a, b in zip(rows, offsets, offsets[1:])])
+                columns[2] = [own and [{"score": s, "edits": [{"at": i, "drop": d, "ids": ids} for i, d, ids in edits]} for s, edits in own] for own in columns[2]]
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, t) for c, t in zip(columns, types))], schema.names)
 
-    spare = "__encoded"
-    while spare in docs.columns:
-        spare += "_"
-    out = docs.withColumn(spare, encode(F.col(text).cast("string")))
-    for column in ENCODED.names:
-        out = out.withColumn(column, F.when(F.col(text).isNotNull(), F.col(spare)[column]))
-    return out.withColumn("n_tokens", F.when(F.col(text).isNotNull(), F.size("token_ids"))).drop(spare)
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_pieces(tokens: DataFrame, model_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the text that ``ids`` stand for; NULL ids give NULL."""
+    """Add the text that ``ids`` stand for; NULL ids give NULL. A column ``text`` is replaced."""
     name = _shared_model(tokens, model_file)
+    kept, schema = _extended(tokens, T.StructType([T.StructField(text, T.StringType())]))
+    at = kept.columns.index(ids)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(SparkFiles.get(name))
-        for lists in batches:
-            yield pd.Series([None if own is None else decode_ids(vocabulary, own) for own in lists], dtype=object)
+        for batch in batches:
+            texts = [decode_ids(vocabulary, own.values.to_numpy()) if own.is_valid else None for own in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
 
-    return tokens.withColumn(text, decode(F.col(ids)))
+    return kept.mapInArrow(decode, schema)

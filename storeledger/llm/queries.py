@@ -47,9 +47,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every text with its next best segmentations; ``restored`` tells that decoding gave the text back."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = pieces.encode_pieces(docs, piece_model(model_file))
-    restored = pieces.decode_pieces(encoded, piece_model(model_file))
-    return restored.select("doc_id", "n_tokens", "token_ids", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    encoded = pieces.encode_pieces(docs, piece_model(model_file), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "score", "alternatives", "restored")
 
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
