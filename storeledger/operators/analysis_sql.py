@@ -142,7 +142,7 @@ FROM (SELECT *, CASE popularity_level WHEN 'fast' THEN 0.3 WHEN 'normal' THEN 0.
 
 SUPPLIER_STABILITY_SCORE = f"""
 SELECT supplier_id, CAST({AS_OF} - cooperation_start_date AS INTEGER) AS cooperation_days, credit_score,
-       {_round(f'0.6::DOUBLE * least(({AS_OF} - cooperation_start_date)::DOUBLE / 1825.0, 1.0) + 0.4::DOUBLE * (credit_score - 60)::DOUBLE / 40.0', 2)} AS stability
+       CASE WHEN cooperation_start_date IS NOT NULL THEN {_round(f'0.6::DOUBLE * least(({AS_OF} - cooperation_start_date)::DOUBLE / 1825.0, 1.0) + 0.4::DOUBLE * (credit_score - 60)::DOUBLE / 40.0', 2)} END AS stability
 FROM supplier_profiles"""
 
 DISTRIBUTION_CHECK = f"""WITH c AS (SELECT order_status, count(*) AS n FROM shop_orders GROUP BY 1),

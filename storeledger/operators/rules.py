@@ -125,13 +125,13 @@ def tag_campaigns(orders: DataFrame, promotions: DataFrame, holidays=HOLIDAYS_20
 
 
 def supplier_stability(suppliers: DataFrame, as_of="2023-12-31") -> DataFrame:
-    """0.6 min(days of cooperation / 1825, 1) + 0.4 (credit - 60) / 40, to 2 places."""
+    """0.6 min(days of cooperation / 1825, 1) + 0.4 (credit - 60) / 40, to 2 places; NULL without start date or credit."""
     days = F.datediff(as_date(as_of), F.col("cooperation_start_date"))
     score = (F.lit(0.6) * F.least(days.cast("double") / 1825.0, F.lit(1.0))
              + F.lit(0.4) * (F.col("credit_score") - 60).cast("double") / 40.0)
     return latest_version(suppliers, "supplier_id").select(
         "supplier_id", days.cast("int").alias("cooperation_days"), "credit_score",
-        F.round(score, 2).alias("stability"))
+        F.when(days.isNotNull(), F.round(score, 2)).alias("stability"))
 
 
 # Safety-stock factor by sales speed class.
@@ -169,8 +169,7 @@ def best_promotion(lines: DataFrame, offers: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("promotion_price", "promotion_id"), F.struct("promotion_price", "promotion_id"))
                  .alias("__best")))
     j = lines.join(best, "detail_id", "left")
-    price = F.least(F.coalesce(F.col("__best.promotion_price"), F.col("list_price")), F.col("list_price"))
+    price = F.coalesce(F.col("__best.promotion_price"), F.col("list_price"))
     return j.select("detail_id", "product_id", "order_date", "quantity", "list_price",
-                    F.when(F.col("__best.promotion_price") <= F.col("list_price"), F.col("__best.promotion_id"))
-                     .alias("promotion_id"),
+                    F.col("__best.promotion_id").alias("promotion_id"),
                     price.alias("best_price"), ((F.col("list_price") - price) * F.col("quantity")).alias("discount"))

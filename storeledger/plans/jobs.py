@@ -271,7 +271,8 @@ def expire_partitions(spark: SparkSession, tables: list[tuple[str, str, str, str
         cutoff = F.date_sub(as_date(as_of), keep)
         expiring = (spark.read.parquet(path).where(F.col("dt") < cutoff)
                     .groupBy("dt").agg(F.count(F.lit(1)).alias("row_count")))
-        days = [r["dt"] for r in expiring.select("dt").collect()]  # one row per expiring day
+        found = [(name, r["dt"], r["row_count"]) for r in expiring.collect()]  # one row per expiring day, counted before it goes
+        days = [d for _, d, _ in found]
         if not dry_run and days:
             if not any(path.startswith(r) for r in owned_roots):
                 raise PermissionError(f"{path} was not created by this run; not dropping its partitions")
@@ -280,8 +281,7 @@ def expire_partitions(spark: SparkSession, tables: list[tuple[str, str, str, str
             for d in days:
                 p = jvm.org.apache.hadoop.fs.Path(f"{path}/dt={d}")
                 p.getFileSystem(conf).delete(p, True)
-        frames.append(spark.createDataFrame([(name, d) for d in days], "table_name string, dt date")
-                      .join(expiring, "dt")
+        frames.append(spark.createDataFrame(found, "table_name string, dt date, row_count bigint")
                       .select("table_name", "dt", "row_count",
                               F.lit("would_drop" if dry_run else "dropped").alias("action")))
     if not frames:
