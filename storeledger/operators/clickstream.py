@@ -26,9 +26,13 @@ def parse_event_time(col: str = "behavior_time") -> F.Column:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """Drop verbatim repeats, rows without a user and unknown types; add ``event_time``."""
-    return (events.dropDuplicates()
-                  .where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
+    """Drop repeats, rows without a user and unknown types; add ``event_time``.
+
+    Rows with one ``behavior_id`` are copies, so one of them stays and only the
+    columns that a job uses are shuffled.
+    """
+    return (events.where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
+                  .dropDuplicates(["behavior_id"])
                   .withColumn("event_time", parse_event_time()))
 
 
@@ -109,7 +113,7 @@ def user_activity_30d(events: DataFrame, as_of="2023-12-31") -> DataFrame:
     place.
     """
     day = as_date(as_of)
-    rows = (events.where(F.col("user_id").isNotNull()).dropDuplicates()
+    rows = (events.where(F.col("user_id").isNotNull()).dropDuplicates(["behavior_id"])
                   .withColumn("event_time", parse_event_time())
                   .where(F.to_date("event_time").between(F.date_sub(day, 29), day)))
     per_session = rows.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("__n"))

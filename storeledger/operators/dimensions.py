@@ -37,7 +37,7 @@ def latest_version(df: DataFrame, key: str, version: Sequence[str] = ("updated_a
 def dim_snapshot(df: DataFrame, key: str, columns: Sequence[str], as_of, valid_from: Column,
                  version: Sequence[str] = ("updated_at",)) -> DataFrame:
     """Rows valid on ``as_of`` (``valid_from`` on or before it), newest version per key, with ``dt``."""
-    current = df.where(valid_from <= as_date(as_of))
+    current = df.where(valid_from <= as_date(as_of)).select(*dict.fromkeys([key, *version, *columns]))
     return latest_version(current, key, version).select(*columns, as_date(as_of).alias("dt"))
 
 

@@ -113,7 +113,7 @@ def trade_30d(orders: DataFrame, lines: DataFrame, refunds: DataFrame, events: D
                                                  / F.col("__order_total").cast("double")).otherwise(F.lit(0.0))))
     ref = shares.groupBy("__key").agg(F.sum("__share").alias("refund_amount"),
                                       F.countDistinct("order_id").alias("refund_order_count"))
-    ev = (events.dropDuplicates().where(F.col("item_id").isNotNull() & F.to_date(parse_event_time()).between(lo, hi))
+    ev = (events.dropDuplicates(["behavior_id"]).where(F.col("item_id").isNotNull() & F.to_date(parse_event_time()).between(lo, hi))
           .where(F.col("behavior_type").isin("cart", "favorite"))
           .select(F.col("item_id").alias("product_id"), "behavior_type"))
     ev = keyed(ev).groupBy("__key").agg(F.count(F.when(F.col("behavior_type") == "cart", 1)).alias("cart_count"),

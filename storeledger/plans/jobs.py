@@ -18,7 +18,7 @@ from ..operators.dimensions import as_date
 from ..session import cut_lineage
 from ..sources import io
 from ..sources.tables import load_tables
-from .layers import Layers
+from .layers import Layers, balance_start
 from . import queries as Q
 
 SHOP_FEEDS = ("shop_users", "supplier_profiles", "products", "shop_orders", "order_details", "promotions",
@@ -38,7 +38,8 @@ def land_source_tables(spark: SparkSession, root: str, out_root: str, run_time="
     """Land the shop feeds into ``out_root/ods/<feed>`` partitioned by business date.
 
     Only partitions present in the landed rows are replaced. With ``start`` and
-    ``end`` only rows dated in that range land. Returns rows per feed and dt.
+    ``end`` only rows dated in that range land. Returns the rows that this run
+    landed per feed and dt; partitions of earlier runs do not count.
     """
     t = load_tables(spark, root)
     counts = []
@@ -46,9 +47,8 @@ def land_source_tables(spark: SparkSession, root: str, out_root: str, run_time="
         landed = landing.land_feed(t.get(feed), feed, run_time)
         if start is not None:
             landed = _in_range(landed, "dt", start, end)
-        path = f"{out_root}/ods/{feed}"
-        io.write_partitions(landed, path)
-        counts.append(io.read_written(spark, path, landed).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(feed).alias("source_table"), "dt", "row_count"))
+        io.write_partitions(landed, f"{out_root}/ods/{feed}")
+        counts.append(landed.groupBy("dt").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(feed).alias("source_table"), "dt", "row_count"))
     return _union(counts)
 
 
@@ -58,10 +58,8 @@ def land_payment_refund_feeds(spark: SparkSession, root: str, out_root: str, run
     t = load_tables(spark, root)
     counts = []
     for feed in ("payments", "refunds"):
-        path = f"{out_root}/ods/{feed}"
         landed = landing.land_feed(t.get(feed), feed, run_time)
-        io.write_partitions(landed, path)
-        landed = io.read_written(spark, path, landed)
+        io.write_partitions(landed, f"{out_root}/ods/{feed}")
         io.archive_snapshot(landed, f"{out_root}/archive", feed, run_date)
         counts.append(landed.groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(feed).alias("feed"), "dt", "row_count"))
@@ -190,7 +188,7 @@ def daily_warehouse_run(spark: SparkSession, root: str, out_root: str, start="20
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     land_source_tables(spark, root, out_root, run_time, start=start, end=end)
-    lay = Layers(load_tables(spark, root), as_of=str(end), start="2022-01-01", end=str(end))
+    lay = Layers(load_tables(spark, root), as_of=str(end), start=balance_start(start), end=str(end))
     for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
                  "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
         lay.__dict__[name] = cut_lineage(getattr(lay, name))
@@ -223,7 +221,7 @@ def publish_serving_slice(spark: SparkSession, root: str, target_root: str, dt="
     """
     day = _dt.date.fromisoformat(str(dt))
     month_start = day.replace(day=1)
-    lay = Layers(load_tables(spark, root), as_of=str(day), start="2022-01-01", end=str(day))
+    lay = Layers(load_tables(spark, root), as_of=str(day), start=balance_start(month_start), end=str(day))
     for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
                  "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
         lay.__dict__[name] = cut_lineage(getattr(lay, name))
@@ -232,16 +230,13 @@ def publish_serving_slice(spark: SparkSession, root: str, target_root: str, dt="
     for name in SERVED_SUMMARIES + SERVED_MARTS:
         df, part = outputs[name]
         if part == "month":
-            sl = df.where(F.col("month") == F.lit(month_start)).withColumn("slice_start", F.lit(month_start))
+            slices[name] = (df.where(F.col("month") == F.lit(month_start)), month_start)
         else:
-            sl = df.where(F.col("dt") == F.lit(day)).withColumn("slice_start", F.lit(day))
-        slices[name] = sl
+            slices[name] = (df.where(F.col("dt") == F.lit(day)), day)
     io.publish(slices, target_root, fmt, options)
     counts = []
-    for name in slices:
-        start = month_start if name in MONTHLY_MARTS else day
-        counts.append(spark.read.format(fmt).schema(slices[name].schema).load(f"{target_root}/{name}")
-                      .where(F.col("slice_start") == F.lit(start))
+    for name, (df, start) in slices.items():
+        counts.append(spark.read.format(fmt).schema(df.schema).load(io.slice_path(target_root, name, start))
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), F.lit(start).alias("slice_start"), "row_count"))
     return _union(counts)

@@ -7,6 +7,7 @@ computed until a job writes or collects.
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,26 @@ from ..operators import dimensions as dims
 from ..operators import facts, summaries
 from ..sources.tables import SourceTables, load_tables
 
-DEFAULT_AS_OF = "2023-12-31"
+#: Default of ``as_of``: every known user, product and supplier counts, however new.
+ALL_KNOWN = "9999-12-31"
+#: First and last day of stock balances unless a job names its own.
 SPAN_START = "2022-01-01"
 SPAN_END = "2023-12-31"
 
 
+def balance_start(start) -> str:
+    """First day of stock balances for a job from ``start``: the month before, for monthly growth.
+
+    Balances begin on ``SPAN_START`` unless the job itself starts earlier; older
+    movements are in the opening balance either way.
+    """
+    day = datetime.date.fromisoformat(str(start)[:10])
+    before = str((day.replace(day=1) - datetime.timedelta(days=1)).replace(day=1))
+    return SPAN_START if before < SPAN_START <= str(day) else before
+
+
 class Layers:
-    def __init__(self, tables: SourceTables, as_of: str = DEFAULT_AS_OF,
+    def __init__(self, tables: SourceTables, as_of: str = ALL_KNOWN,
                  start: str = SPAN_START, end: str = SPAN_END):
         self.t = tables
         self.spark: SparkSession = tables.spark

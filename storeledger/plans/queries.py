@@ -8,11 +8,14 @@ passed as keywords.
 
 from __future__ import annotations
 
+import calendar
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions as dims
 from ..operators import analysis, clickstream, facts, marts, quality, rules, summaries, trade
-from .layers import Layers, layers_for
+from .layers import Layers, balance_start, layers_for
 
 
 def _layers(spark: SparkSession, root: str, **kw) -> Layers:
@@ -208,9 +211,14 @@ def inventory_health_daily(spark: SparkSession, root: str, start: str = "2022-01
 
 
 def inventory_turnover_monthly(spark: SparkSession, root: str, start: str = "2022-01-01", end: str = "2023-12-31") -> DataFrame:
-    """Per month and category: turnover over product-days and its growth."""
-    lay = _layers(spark, root, start=start, end=end)
-    return marts.inventory_turnover_monthly(lay.stock_daily_balance, lay.product_sales_daily, lay.t.products)
+    """Per month and category: turnover over product-days and its growth.
+
+    Every month that the range touches counts whole, and the month before it feeds the growth.
+    """
+    last = datetime.date.fromisoformat(end)
+    last = last.replace(day=calendar.monthrange(last.year, last.month)[1])
+    lay = _layers(spark, root, start=balance_start(start), end=str(last))
+    return marts.inventory_turnover_monthly(lay.stock_daily_balance, lay.product_sales_daily, lay.t.products, start, end)
 
 
 def operations_overall_daily(spark: SparkSession, root: str, start: str = "2022-01-01", end: str = "2023-12-31") -> DataFrame:

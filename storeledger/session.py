@@ -7,8 +7,6 @@ partitions and splits skewed ones at run time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -75,12 +73,3 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system operations."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

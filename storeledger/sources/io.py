@@ -3,8 +3,7 @@
 Layer tables are Parquet folders partitioned by ``dt`` (or ``month``). Writes
 use dynamic partition overwrite, so a job replaces exactly the partitions its
 rows fall in and a rerun is idempotent. Archives are dated folders replaced as
-a whole. Serving copies go to any DataFrame writer format; the JDBC target is
-append-only, as databases accept it.
+a whole, and so are the slices of serving copies. Database tables are appended to.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import ensure_utc
 
@@ -32,15 +30,6 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def partition_counts(spark: SparkSession, path: str, partition_col: str = "dt") -> DataFrame:
-    """Rows per partition of a written table (a grouped count; partition values come from the folder names)."""
-    return spark.read.parquet(path).groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def compact_date(run_date) -> str:
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date[:10])
@@ -101,16 +90,18 @@ def create_layers(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return created
 
 
-def publish(tables: dict[str, DataFrame], target_root: str, fmt: str = "parquet",
+def slice_path(target_root: str, name: str, start) -> str:
+    """Folder of one table's slice in the serving target."""
+    return f"{target_root.rstrip('/')}/{name}/{start}"
+
+
+def publish(slices: dict[str, tuple[DataFrame, _dt.date]], target_root: str, fmt: str = "parquet",
             options: dict[str, str] | None = None) -> None:
-    """Write each table's slice to the serving target, replacing that slice.
+    """Write each table's slice, given with its first day, to a file-based serving target.
 
-    File targets are partitioned by ``slice_start`` and overwritten dynamically;
-    any write error propagates and fails the job.
+    A slice has a folder of its own and is replaced as a whole, so a slice that has
+    become empty replaces the old one too and the files hold the table's own columns
+    only. Any write error propagates and fails the job.
     """
-    for name, df in tables.items():
-        writer = (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("slice_start"))
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save(f"{target_root.rstrip('/')}/{name}")
+    for name, (df, start) in slices.items():
+        df.write.format(fmt).mode("overwrite").options(**(options or {})).save(slice_path(target_root, name, start))

@@ -3,17 +3,14 @@
 The feed lands one arrival day at a time as Parquet files in a folder. Rows
 are cleaned as in batch; the watermark trails the largest event time seen by
 30 minutes, rows older than it are dropped, and each 30-minute window is
-emitted once, after the watermark passes its end (append mode). De-duplication
-includes the event time, so its state is evicted with the watermark. Progress
-and state live in the checkpoint folder, so a stopped query resumes without
+emitted once, after the watermark passes its end (append mode). Progress and
+state live in the checkpoint folder, so a stopped query resumes without
 emitting a window twice or losing one.
 
-Spark judges late rows in a micro-batch against the watermark as it stood one
-batch earlier when stateful steps are chained (here de-duplication, then
-windows). When days arrive over time a trigger without new rows falls between
-them and the threshold is current; a feed that lands several days at once
-should close each day with an empty file so each day is judged against all
-earlier ones.
+Copies of an event meet in its window, which keeps a set, so the window is the
+only stateful step. The query is started without support for chained stateful
+steps: Spark then judges late rows against the newest watermark, not against the
+one of the batch before, and each arrival day needs one micro-batch only.
 """
 
 from __future__ import annotations
@@ -36,14 +33,12 @@ def session_activity_stream_frame(events: DataFrame, width: str = "30 minutes",
     clean = (events.where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
                    .withColumn("event_time", parse_event_time())
                    .where(F.col("event_time").isNotNull())
-                   .withWatermark("event_time", lateness)
-                   .dropDuplicates())
+                   .withWatermark("event_time", lateness))
     agg = (clean.groupBy("user_id", "session_id", F.window("event_time", width).alias("w"))
-                .agg(F.count(F.lit(1)).alias("actions"),
-                     F.array_sort(F.collect_list(F.struct("event_time", "behavior_id", "behavior_type"))).alias("__evs"),
+                .agg(F.array_sort(F.collect_set(F.struct("event_time", "behavior_id", "behavior_type"))).alias("__evs"),
                      F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")))
     return agg.select("user_id", "session_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "actions",
+                      F.col("w.end").alias("window_end"), F.size("__evs").cast("long").alias("actions"),
                       F.transform("__evs", lambda e: e["behavior_type"]).alias("behaviors"),
                       "session_start", "session_end")
 
@@ -64,11 +59,14 @@ def start_session_activity_stream(spark: SparkSession, source_dir: str, sink_dir
     writer = (session_activity_stream_frame(events).writeStream.outputMode("append").format("parquet")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

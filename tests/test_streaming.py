@@ -29,11 +29,6 @@ def _day_file(folder, name, rows, stamp):
     os.utime(path, (stamp, stamp))
 
 
-def _close_day(folder, name, stamp):
-    """An empty file that closes an arrival day (a trigger with no new rows)."""
-    _day_file(folder, name, [], stamp)
-
-
 def test_stream_drops_late_rows_and_resumes(spark, tmp_path):
     landing, sink, ck = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ck")
     os.makedirs(landing)
@@ -43,12 +38,9 @@ def test_stream_drops_late_rows_and_resumes(spark, tmp_path):
             (5, "2023-05-01 09:50:00", "view", "2023-05-02"), (6, "N/A", "view", "2023-05-02")]
     day3 = [(7, "2023-05-01 12:00:00", "order", "2023-05-03")]
     _day_file(landing, "d1.parquet", day1, 1_600_000_000)
-    _close_day(landing, "d1-end.parquet", 1_600_000_050)
     _day_file(landing, "d2.parquet", day2, 1_600_000_100)
-    _close_day(landing, "d2-end.parquet", 1_600_000_150)
     start_session_activity_stream(spark, landing, sink, ck, state_partitions=2).awaitTermination()
     _day_file(landing, "d3.parquet", day3, 1_600_000_200)
-    _close_day(landing, "d3-end.parquet", 1_600_000_250)
     start_session_activity_stream(spark, landing, sink, ck, state_partitions=2).awaitTermination()
     start_session_activity_stream(spark, landing, sink, ck, state_partitions=2).awaitTermination()
     rows = spark.read.parquet(sink).collect()
