@@ -7,10 +7,11 @@ emitted once, after the watermark passes its end (append mode). Progress and
 state live in the checkpoint folder, so a stopped query resumes without
 emitting a window twice or losing one.
 
-Copies of an event meet in its window, which keeps a set, so the window is the
-only stateful step. The query is started without support for chained stateful
-steps: Spark then judges late rows against the newest watermark, not against the
-one of the batch before, and each arrival day needs one micro-batch only.
+De-duplication judges late rows by their own time (a window alone would take them
+as long as it is open) and includes that time, so its state is evicted with the
+watermark. The query is started without support for chained watermarks: Spark then
+judges late rows against the newest watermark, not against the one of the batch
+before, and each arrival day needs one micro-batch only.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ def session_activity_stream_frame(events: DataFrame, width: str = "30 minutes",
     clean = (events.where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
                    .withColumn("event_time", parse_event_time())
                    .where(F.col("event_time").isNotNull())
-                   .withWatermark("event_time", lateness))
+                   .withWatermark("event_time", lateness)
+                   .dropDuplicates(["behavior_id", "event_time"]))
     agg = (clean.groupBy("user_id", "session_id", F.window("event_time", width).alias("w"))
-                .agg(F.array_sort(F.collect_set(F.struct("event_time", "behavior_id", "behavior_type"))).alias("__evs"),
+                .agg(F.array_sort(F.collect_list(F.struct("event_time", "behavior_id", "behavior_type"))).alias("__evs"),
                      F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")))
     return agg.select("user_id", "session_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), F.size("__evs").cast("long").alias("actions"),

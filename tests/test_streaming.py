@@ -35,7 +35,8 @@ def test_stream_drops_late_rows_and_resumes(spark, tmp_path):
     day1 = [(1, "2023-05-01 10:00:00", "view", "2023-05-01"), (2, "2023-05-01 10:10:00", "click", "2023-05-01"),
             (2, "2023-05-01 10:10:00", "click", "2023-05-01")]
     day2 = [(3, "2023-05-01 10:45:00", "cart", "2023-05-02"), (4, "2023-05-01 09:00:00", "view", "2023-05-02"),
-            (5, "2023-05-01 09:50:00", "view", "2023-05-02"), (6, "N/A", "view", "2023-05-02")]
+            (5, "2023-05-01 09:50:00", "view", "2023-05-02"), (6, "N/A", "view", "2023-05-02"),
+            (8, "2023-05-01 09:35:00", "click", "2023-05-02")]
     day3 = [(7, "2023-05-01 12:00:00", "order", "2023-05-03")]
     _day_file(landing, "d1.parquet", day1, 1_600_000_000)
     _day_file(landing, "d2.parquet", day2, 1_600_000_100)
@@ -46,7 +47,8 @@ def test_stream_drops_late_rows_and_resumes(spark, tmp_path):
     rows = spark.read.parquet(sink).collect()
     got = {(r.window_start.strftime("%H:%M"), tuple(r.behaviors)) for r in rows}
     assert len(rows) == len(got)
-    # the 09:00 row is more than 30 minutes behind 10:10 and is dropped; 09:50 is kept
+    # the 09:00 row is more than 30 minutes behind 10:10 and is dropped; 09:50 is kept;
+    # 09:35 is late too, though its window is still open
     assert ("09:30", ("view",)) in got
     assert ("10:00", ("view", "click")) in got
     assert all(w != "09:00" for w, _ in got)
