@@ -91,61 +91,45 @@ def dim_product(products: DataFrame, categories: DataFrame, suppliers: DataFrame
                       "min_stock", "max_stock", "reorder_point", "safety_stock", "dt")
 
 
-# Public holidays of 2023 used by the date dimension (month-day, name).
+# Holidays of 2023: (name, first day, duration in days).
 HOLIDAYS_2023 = [
-    ("2023-01-01", "New Year's Day"),
-    ("2023-01-21", "Spring Festival"), ("2023-01-22", "Spring Festival"), ("2023-01-23", "Spring Festival"),
-    ("2023-01-24", "Spring Festival"), ("2023-01-25", "Spring Festival"), ("2023-01-26", "Spring Festival"),
-    ("2023-01-27", "Spring Festival"),
-    ("2023-04-05", "Qingming Festival"),
-    ("2023-05-01", "Labour Day"),
-    ("2023-06-22", "Dragon Boat Festival"),
-    ("2023-09-29", "Mid-Autumn Festival"),
-    ("2023-10-01", "National Day"),
+    ("New Year's Day", "2023-01-01", 1),
+    ("Spring Festival", "2023-01-21", 7),
+    ("Qingming Festival", "2023-04-05", 1),
+    ("Labour Day", "2023-05-01", 1),
+    ("Dragon Boat Festival", "2023-06-22", 1),
+    ("Mid-Autumn Festival", "2023-09-29", 1),
+    ("National Day", "2023-10-01", 1),
 ]
 
 
-def dim_date(spark, start="2023-01-01", end="2023-12-31", holidays=HOLIDAYS_2023) -> DataFrame:
-    """One row per calendar day, both ends included.
+def holiday_days(spark, day: str, holidays=HOLIDAYS_2023) -> DataFrame:
+    """One row per holiday, its date in column ``day``."""
+    spans = spark.createDataFrame([(first, int(n)) for _, first, n in holidays], "first string, duration int")
+    return spans.select(F.explode(F.sequence(F.to_date("first"), F.date_add(F.to_date("first"), F.col("duration") - 1))).alias(day)).distinct()
+
+
+def dim_date(days: DataFrame, holidays=HOLIDAYS_2023) -> DataFrame:
+    """Calendar attributes of each ``dt`` in ``days``.
 
     Weekday is ISO (Monday = 1). ``is_workday`` is Monday to Friday even on a
     holiday; ``year_month`` is unpadded (``2023-1``); weeks are ISO weeks.
     """
-    days = spark.range(1).select(F.explode(F.sequence(as_date(start), as_date(end))).alias("date_key"))
-    hol = spark.createDataFrame([(_dt.date.fromisoformat(d), n) for d, n in holidays], "date_key date, holiday_name string")
-    m = F.month("date_key")
-    return (days.join(F.broadcast(hol), "date_key", "left")
+    m = F.month("dt")
+    return (days.join(F.broadcast(holiday_days(days.sparkSession, "dt", holidays).withColumn("__holiday", F.lit(True))), "dt", "left")
             .select(
-                "date_key",
-                F.year("date_key").alias("year"), m.alias("month"), F.dayofmonth("date_key").alias("day"),
-                F.quarter("date_key").alias("quarter"), F.weekofyear("date_key").alias("week_of_year"),
-                (F.weekday("date_key") + 1).alias("day_of_week"),
-                F.upper(F.date_format("date_key", "EEEE")).alias("day_name"),
-                F.upper(F.date_format("date_key", "MMMM")).alias("month_name"),
+                F.date_format("dt", "yyyy-MM-dd").alias("date_id"),
+                F.year("dt").alias("year"), m.alias("month"), F.dayofmonth("dt").alias("day"),
+                F.quarter("dt").alias("quarter"), F.weekofyear("dt").alias("week_of_year"),
+                (F.weekday("dt") + 1).alias("day_of_week"),
+                F.upper(F.date_format("dt", "EEEE")).alias("day_name"),
+                F.upper(F.date_format("dt", "MMMM")).alias("month_name"),
                 F.when(m.between(3, 5), "spring").when(m.between(6, 8), "summer")
                  .when(m.between(9, 11), "autumn").otherwise("winter").alias("season"),
-                (F.weekday("date_key") < 5).alias("is_workday"),
-                (F.weekday("date_key") >= 5).alias("is_weekend"),
-                F.col("holiday_name").isNotNull().alias("is_holiday"),
-                "holiday_name",
-                F.concat_ws("-", F.year("date_key"), m).alias("year_month"),
-                F.concat(F.year("date_key"), F.lit("-Q"), F.quarter("date_key")).alias("year_quarter"),
-            ))
-
-
-def dim_time(spark, peak_hours: Sequence[tuple[int, int]] = ((8, 13), (17, 22))) -> DataFrame:
-    """Time-of-day dimension: one row per second of the day with period and peak flag."""
-    secs = spark.range(86400).select(F.col("id").cast("int").alias("second_of_day"))
-    h = (F.col("second_of_day") / 3600).cast("int")
-    peak = None
-    for lo, hi in peak_hours:
-        cond = h.between(lo, hi - 1)
-        peak = cond if peak is None else (peak | cond)
-    return secs.select(
-        "second_of_day", h.alias("hour"), ((F.col("second_of_day") % 3600) / 60).cast("int").alias("minute"),
-        (F.col("second_of_day") % 60).alias("second"),
-        F.when(h < 6, "night").when(h < 12, "morning").when(h < 18, "afternoon").otherwise("evening").alias("period"),
-        peak.alias("is_peak"))
+                (F.weekday("dt") < 5).alias("is_workday"),
+                F.col("__holiday").isNotNull().alias("is_holiday"),
+                F.concat_ws("-", F.year("dt"), m).alias("year_month"),
+                F.concat(F.year("dt"), F.lit("-Q"), F.quarter("dt")).alias("year_quarter"), "dt"))
 
 
 def assign_tiers(df: DataFrame, value: str, tiers: Sequence[tuple[float, str]], out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scale import segmented_previous
@@ -173,17 +173,22 @@ def purchase_lines(logs: DataFrame, products: DataFrame, cost_ratio: float = 0.6
 def fact_login(logins: DataFrame, window_seconds: int = 3600, medium: int = 3, high: int = 5) -> DataFrame:
     """Logins with a success flag and a risk level from the user's failed attempts in the past hour.
 
-    ``logins`` has ``log_id, user_id, login_time, login_status, location`` and
-    optional device columns. Failures are counted over a one-hour time range of
-    the same user including the current attempt: ``medium`` or more is medium
-    risk, ``high`` or more is high.
+    The status counts without outer spaces and case. Failures are counted over the
+    last ``window_seconds`` of the same user, the current attempt included: ``medium``
+    or more is medium risk, ``high`` or more is high. An attempt without user or time
+    counts by itself. The log is cut into windows of that length and each attempt is
+    also seen by the next window, so a user under attack is not one task.
     """
-    from pyspark.sql import Window
-    ok = F.col("login_status") == F.lit("success")
+    ok = F.coalesce(F.lower(F.trim("login_status")) == "success", F.lit(False))
     secs = F.col("login_time").cast("long")
-    w = Window.partitionBy("user_id").orderBy(secs).rangeBetween(-window_seconds, 0)
-    failures = F.sum(F.when(ok, 0).otherwise(1)).over(w)
-    out = logins.withColumn("is_success", F.coalesce(ok, F.lit(False))).withColumn("recent_failures", failures)
+    slot = F.floor(secs / window_seconds)
+    alone = F.when(F.col("user_id").isNull() | secs.isNull(), F.col("log_id"))
+    slots = F.when(alone.isNull(), F.array(slot, slot + 1)).otherwise(F.array(slot))
+    w = Window.partitionBy("user_id", "__slot", "__alone").orderBy(secs).rangeBetween(-window_seconds, 0)
+    out = (logins.withColumn("is_success", ok).withColumn("__alone", alone)
+           .select("*", F.posexplode(slots).alias("__copy", "__slot"))
+           .withColumn("recent_failures", F.sum(F.when(F.col("is_success"), 0).otherwise(1)).over(w))
+           .where(F.col("__copy") == 0).drop("__copy", "__slot", "__alone"))
     return (out.withColumn("risk_level", F.when(F.col("recent_failures") >= high, "high")
                                            .when(F.col("recent_failures") >= medium, "medium").otherwise("low"))
                .withColumn("is_risky", F.col("risk_level") != "low")

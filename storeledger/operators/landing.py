@@ -55,3 +55,10 @@ def land_logins(logins: DataFrame, run_time) -> DataFrame:
     return (logins.withColumn("province", F.get(parts, 0)).withColumn("city", F.get(parts, 1))
                   .withColumnRenamed("created_at", "create_time")
                   .withColumns({"etl_time": _ts(run_time), "dt": F.to_date("login_time")}))
+
+
+def land_categories(categories: DataFrame, run_time) -> DataFrame:
+    """Product categories under the raw layer's column names; values and dangling parents stay as they came."""
+    return categories.select("category_id", "category_name", "parent_id", F.col("category_level").alias("level"), "sort_order",
+                             F.col("created_at").alias("create_time"), F.col("updated_at").alias("update_time"),
+                             _ts(run_time).alias("etl_time"), F.to_date("created_at").alias("dt"))

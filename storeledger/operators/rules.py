@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dimensions import as_date, latest_version
+from .dimensions import HOLIDAYS_2023, as_date, holiday_days, latest_version
 
 
 def value_as_of(probes: DataFrame, log: DataFrame, key: str, probe_id: str, probe_time: str, log_time: str,
@@ -81,18 +81,6 @@ def refresh_stock(snapshot: DataFrame, logs: DataFrame, products: DataFrame) ->
                     action.alias("action"))
 
 
-# Holidays of 2023: (name, first day, duration in days).
-HOLIDAYS_2023 = [
-    ("New Year's Day", "2023-01-01", 1),
-    ("Spring Festival", "2023-01-21", 7),
-    ("Qingming Festival", "2023-04-05", 1),
-    ("Labour Day", "2023-05-01", 1),
-    ("Dragon Boat Festival", "2023-06-22", 1),
-    ("Mid-Autumn Festival", "2023-09-29", 1),
-    ("National Day", "2023-10-01", 1),
-]
-
-
 def _window_days(df: DataFrame, start: str, end: str) -> F.Column:
     return F.explode(F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end))))
 
@@ -103,17 +91,13 @@ def tag_campaigns(orders: DataFrame, promotions: DataFrame, holidays=HOLIDAYS_20
     A promotion window contains the order when ``start <= created_at <= end``;
     the lowest such promotion wins, then a holiday day, then normal.
     """
-    spark = orders.sparkSession
     valid = promotions.where(F.col("end_time") >= F.col("start_time"))
     by_day = valid.select("promotion_id", "start_time", "end_time", _window_days(valid, "start_time", "end_time").alias("__day"))
     o = orders.select("order_id", "created_at", F.to_date("created_at").alias("__day"))
     hits = (o.join(by_day, "__day")
             .where((F.col("created_at") >= F.col("start_time")) & (F.col("created_at") <= F.col("end_time")))
             .groupBy("order_id").agg(F.min("promotion_id").alias("__promo")))
-    hol_days = spark.createDataFrame(
-        [(name, as_day, int(n)) for name, as_day, n in holidays], "name string, first string, duration int")
-    hol_days = (hol_days.select(F.explode(F.sequence(F.to_date("first"), F.date_add(F.to_date("first"), F.col("duration") - 1)))
-                                .alias("__day")).distinct().withColumn("__holiday", F.lit(True)))
+    hol_days = holiday_days(orders.sparkSession, "__day", holidays).withColumn("__holiday", F.lit(True))
     stored = orders.select("order_id", F.col("order_source").alias("stored_source"), F.col("promotion_id").alias("__stored_promo"))
     j = (o.join(hits, "order_id", "left").join(F.broadcast(hol_days), "__day", "left").join(stored, "order_id"))
     source = (F.when(F.col("__promo").isNotNull(), "promotion")
@@ -164,11 +148,9 @@ def best_promotion(lines: DataFrame, offers: DataFrame) -> DataFrame:
     valid = offers.where(F.col("end_time") >= F.col("start_time"))
     by_day = valid.select("promotion_id", "product_id", "promotion_price",
                           _window_days(valid, "start_time", "end_time").alias("order_date"))
-    best = (lines.select("detail_id", "product_id", "order_date").join(by_day, ["product_id", "order_date"])
-            .groupBy("detail_id")
-            .agg(F.min_by(F.struct("promotion_price", "promotion_id"), F.struct("promotion_price", "promotion_id"))
-                 .alias("__best")))
-    j = lines.join(best, "detail_id", "left")
+    # one best offer per product and day, so a line meets one row however many offers overlap
+    best = by_day.groupBy("product_id", "order_date").agg(F.min(F.struct("promotion_price", "promotion_id")).alias("__best"))
+    j = lines.join(best, ["product_id", "order_date"], "left")
     price = F.coalesce(F.col("__best.promotion_price"), F.col("list_price"))
     return j.select("detail_id", "product_id", "order_date", "quantity", "list_price",
                     F.col("__best.promotion_id").alias("promotion_id"),

@@ -9,6 +9,7 @@ joined to lines, so an order's amount counts once however many lines it has.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,6 +211,18 @@ def category_turnover(turnover: DataFrame) -> DataFrame:
                     "avg_efficiency_score", "low_stock_count", "overstock_count"))
 
 
+def turnover_report(turnovers: list[DataFrame], categories: DataFrame) -> DataFrame:
+    """Category turnovers of several dates side by side, each with the change on the category's date before."""
+    rows = reduce(DataFrame.unionByName, turnovers)
+    w = Window.partitionBy("category_id").orderBy("dt")  # one row per date of the report
+    prev = F.lag("avg_turnover_rate").over(w)
+    rate = F.when(F.row_number().over(w) == 1, F.lit(0.0)).when(prev != 0, (F.col("avg_turnover_rate") - prev) / prev)
+    names = F.broadcast(categories.select("category_id", "category_name"))
+    return (rows.withColumns({"prev_turnover_rate": prev, "mom_rate": rate}).join(names, "category_id", "left")
+            .select("category_id", "dt", "category_name", "product_count", "avg_turnover_days", "avg_turnover_rate",
+                    "avg_efficiency_score", "low_stock_count", "overstock_count", "prev_turnover_rate", "mom_rate"))
+
+
 def user_lifetime_stats(dim_user: DataFrame, orders: DataFrame, lines: DataFrame, as_of="2023-12-31") -> DataFrame:
     """Every user's lifetime purchasing; orders are aggregated before lines so amounts count once."""
     day = as_date(as_of)

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clickstream, facts, landing, marts, quality, rules, summaries
+from ..functions.metrics import attach_row
+from ..operators import clickstream, facts, landing, marts, purchasing, quality, rules, summaries
 from ..operators.dimensions import as_date
 from ..session import cut_lineage
 from ..sources import io
@@ -112,24 +113,74 @@ def merge_stock_snapshot(spark: SparkSession, root: str, snapshot_root: str) ->
     the one overwritten.
     """
     t = load_tables(spark, root)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(snapshot_root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(hpath):
-        versions = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(hpath)
-                    if s.getPath().getName().startswith("version=")]
-    if versions:
-        current = spark.read.parquet(f"{snapshot_root}/version={max(versions)}")
-    else:
-        current = t.products.select("product_id", "stock")
-    actions = cut_lineage(rules.refresh_stock(current, t.inventory_logs, t.products))
-    nxt = (max(versions) + 1) if versions else 1
+    version = io.latest_version(spark, snapshot_root)
+    current = t.products if version is None else spark.read.parquet(f"{snapshot_root}/version={version}")
+    actions = cut_lineage(rules.refresh_stock(current.select("product_id", "stock"), t.inventory_logs, t.products))
     actions.select("product_id", F.col("stock").cast("int").alias("stock")).write.mode("overwrite").parquet(
-        f"{snapshot_root}/version={nxt}")
+        f"{snapshot_root}/version={(version or 0) + 1}")
     return actions
 
 
+def land_category_feed(spark: SparkSession, root: str, out_root: str, run_time="2024-01-01 00:00:00",
+                       run_date="2024-01-01") -> DataFrame:
+    """Land the category feed by business date and keep a dated archive copy; returns the landed rows."""
+    landed = landing.land_categories(load_tables(spark, root).product_categories, run_time)
+    io.archive_snapshot(landed, f"{out_root}/archive", "product_categories", run_date)
+    return io.replace_table(landed, f"{out_root}/ods/product_categories", ["dt"])
+
+
+def purchase_warehouse_run(spark: SparkSession, root: str, out_root: str, run_time="2024-01-01 00:00:00") -> DataFrame:
+    """Run the purchasing side: land both feeds, set items without an order aside, write lines and the supplier summary."""
+    t = load_tables(spark, root)
+    orders = io.replace_table(landing.land(t.purchase_orders, "order_date", run_time), f"{out_root}/ods/purchase_orders", ["dt"])
+    items = io.replace_table(t.purchase_order_items.withColumn("etl_time", F.lit(run_time).cast("timestamp")),
+                             f"{out_root}/ods/purchase_order_items")
+    io.replace_table(purchasing.items_without_order(orders, items), f"{out_root}/quarantine/purchase_order_items")
+    lines = io.replace_table(purchasing.supplier_order_lines(orders, items), f"{out_root}/dwd/supplier_order_lines", ["order_date"])
+    return io.replace_table(purchasing.supplier_orders_monthly(orders, lines), f"{out_root}/dws/supplier_orders_monthly", ["month"])
+
+
+def order_layer(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per order with its change time, its lines' count and quantity, and its day ``dt``."""
+    per = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("quantity"))
+    return orders.join(per, "order_id", "left").select(
+        "order_id", "user_id", "order_status", "total_amount", "actual_amount",
+        F.coalesce("updated_at", "created_at").alias("changed_at"), F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
+        F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"), F.to_date("created_at").alias("dt"))
+
+
+def merge_changed_orders(spark: SparkSession, root: str, out_root: str, since="2023-12-01 00:00:00") -> DataFrame:
+    """Bring the order layer under ``out_root`` up to date, rewriting only the days that changed orders fall on.
+
+    The first run builds the layer from the orders changed before ``since``. Each run then
+    merges what changed after the time it finds in ``out_root/progress`` and leaves the
+    latest change time there. Returns one row per rewritten day.
+    """
+    t = load_tables(spark, root)
+    source = order_layer(t.shop_orders, t.order_details)
+    layer = f"{out_root}/orders"
+    version = io.latest_version(spark, f"{out_root}/progress")
+    if version is None:
+        start = F.lit(since).cast("timestamp")
+        io.replace_table(source.where(F.col("changed_at") < start), layer, ["dt"])
+        seen = spark.range(1).select((start - F.expr("interval 1 microsecond")).alias("seen"))
+    else:
+        seen = spark.read.parquet(f"{out_root}/progress/version={version}")
+    changed = cut_lineage(attach_row(source, seen).where(F.col("changed_at") > F.col("seen")).drop("seen"))
+    days = changed.select("dt").distinct()
+    kept = (io.read_written(spark, layer, source).select(*source.columns).join(F.broadcast(days), "dt", "left_semi")
+            .join(changed.select("order_id"), "order_id", "left_anti"))
+    merged = cut_lineage(changed.withColumn("__new", F.lit(1)).unionByName(kept.withColumn("__new", F.lit(0))))
+    io.write_partitions(merged.drop("__new"), layer)
+    latest = changed.agg(F.max("changed_at").alias("__latest"))
+    (attach_row(seen, latest).select(F.coalesce("__latest", "seen").alias("seen"))
+     .write.mode("overwrite").parquet(f"{out_root}/progress/version={(version or 0) + 1}"))
+    return merged.groupBy("dt").agg(
+        F.sum("__new").alias("merged_count"), F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"), F.sum("actual_amount").cast("decimal(22,2)").alias("actual_amount"),
+        F.sum("line_count").alias("line_count"), F.sum("quantity").alias("quantity"))
+
+
 # ---- the warehouse run ------------------------------------------------------
 
 MONTHLY_MARTS = ("user_spend_trend", "supplier_delivery_monthly", "inventory_turnover_monthly",

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import calendar
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions as dims
-from ..operators import analysis, clickstream, facts, marts, quality, rules, summaries, trade
+from ..operators import analysis, clickstream, customers, facts, landing, marts, order_flow, purchasing, quality, rules, summaries, trade
 from .layers import Layers, balance_start, layers_for
 
 
@@ -550,9 +551,19 @@ def price_as_of_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Stock recomputed from the ledger against the products' stock snapshot."""
+    """Stock recomputed from the ledger and merged into a new snapshot that starts from the products' own stock."""
+    from . import jobs
+    return jobs.merge_stock_snapshot(spark, root, _run_folder(spark, "stock_snapshot"))
+
+
+def best_offer_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each order line at the lowest offer for its product on the order date, or at list price."""
+    from pyspark.sql import functions as F
     t = _layers(spark, root).t
-    return rules.refresh_stock(t.products.select("product_id", "stock"), t.inventory_logs, t.products)
+    lines = (t.order_details.join(t.shop_orders.select("order_id", F.to_date("created_at").alias("order_date")), "order_id")
+             .select("detail_id", "product_id", "order_date", "quantity", F.col("original_price").alias("list_price"),
+                     F.col("unit_price").alias("paid_price")))
+    return rules.best_promotion(lines, t.product_offers)
 
 
 def tag_order_campaigns(spark: SparkSession, root: str) -> DataFrame:
@@ -580,6 +591,11 @@ def _out(spark: SparkSession, name: str) -> str:
     return shared_dir(spark, f"storeledger/{name}")
 
 
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for each run, for jobs that start a table anew."""
+    return f"{_out(spark, name)}/{uuid.uuid4().hex}"
+
+
 def land_source_tables(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00") -> DataFrame:
     """Land the eight shop feeds into the raw layer; rows per feed and business date."""
     from . import jobs
@@ -627,3 +643,138 @@ def quality_report(spark: SparkSession, root: str, run_date: str = "2024-01-01")
     """All checks in one results table written by run date."""
     from . import jobs
     return jobs.quality_report(spark, root, _out(spark, "quality_report"), run_date)
+
+
+def dim_date(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Calendar dimension over the whole years in which orders were placed, or from ``start`` to ``end``."""
+    from pyspark.sql import functions as F
+    from ..sources import io
+    span = _layers(spark, root).t.shop_orders.agg(F.min("created_at").alias("a"), F.max("created_at").alias("z"))
+    first = dims.as_date(start) if start else F.to_date(F.date_trunc("year", "a"))
+    last = dims.as_date(end) if end else F.date_sub(F.add_months(F.to_date(F.date_trunc("year", "z")), 12), 1)
+    days = span.select(F.explode(F.sequence(first, last)).alias("dt"))
+    return io.replace_table(dims.dim_date(days), _out(spark, "dim_date"), ["dt"])
+
+
+def dim_user_history(spark: SparkSession, root: str) -> DataFrame:
+    """User attributes with their periods of validity."""
+    from ..sources import io
+    return io.replace_table(customers.user_history(_layers(spark, root).t.shop_users), _out(spark, "dim_user_history"))
+
+
+def land_category_feed(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Land the category feed into the raw layer with a dated archive copy."""
+    from . import jobs
+    return jobs.land_category_feed(spark, root, _out(spark, "land_category_feed"), run_time)
+
+
+def export_table_csv(spark: SparkSession, root: str, table: str = "order_details") -> DataFrame:
+    """Export a source table as CSV and return the rows read back from the files."""
+    from ..sources import io
+    df, path = _layers(spark, root).t.get(table), f"{_out(spark, 'csv')}/{table}"
+    io.export_csv(df, path)
+    return io.read_csv(spark, path, df)
+
+
+def purchase_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the purchasing side of the warehouse; purchasing per supplier and month."""
+    from . import jobs
+    return jobs.purchase_warehouse_run(spark, root, _out(spark, "purchase_warehouse_run"))
+
+
+def incremental_order_load(spark: SparkSession, root: str, since: str = "2023-12-01 00:00:00") -> DataFrame:
+    """Build the order layer as it stood at ``since``, then merge what changed from then on; rows per rewritten day."""
+    from . import jobs
+    return jobs.merge_changed_orders(spark, root, _run_folder(spark, "incremental_order_load"), since)
+
+
+def live_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the stock ledger as a stream; the alert list once every movement has been read."""
+    from ..sources import io
+    from ..streaming.stock_alerts import start_stock_alerts
+    run = _run_folder(spark, "live_stock_alerts")
+    start_stock_alerts(spark, f"{root.rstrip('/')}/inventory_logs*.parquet", _layers(spark, root).t.products,
+                       f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/alerts/version={io.latest_version(spark, f'{run}/alerts')}")
+
+
+# ---- purchasing, customers and order flow ---------------------------------
+
+def purchase_receipt_match(spark: SparkSession, root: str) -> DataFrame:
+    """Goods received on purchase orders against inbound ledger bookings, per product and day."""
+    t = _layers(spark, root).t
+    return purchasing.purchase_receipt_match(t.purchase_orders, t.purchase_order_items, t.inventory_logs)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to reorder from each supplier."""
+    t = _layers(spark, root).t
+    return purchasing.replenishment_plan(t.products, t.inventory_logs, t.purchase_orders, t.purchase_order_items)
+
+
+def fact_login(spark: SparkSession, root: str) -> DataFrame:
+    """Log-in attempts with a success flag and a risk level."""
+    return facts.fact_login(_layers(spark, root).t.user_login_logs)
+
+
+def land_user_logins(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Land the login log by login date."""
+    from ..sources import io
+    landed = landing.land_logins(_layers(spark, root).t.user_login_logs, run_time)
+    return io.replace_table(landed, _out(spark, "land_user_logins"), ["dt"])
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each registration month's users who log in again in later months."""
+    t = _layers(spark, root).t
+    return customers.user_retention(t.shop_users, t.user_login_logs)
+
+
+def referrer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales by the traffic source of the buyer's last visit."""
+    t = _layers(spark, root).t
+    return customers.referrer_sales(t.shop_orders, t.user_behavior)
+
+
+def order_completion_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Order completion per month and region."""
+    t = _layers(spark, root).t
+    return order_flow.order_completion_monthly(t.shop_orders, t.payments, t.refunds)
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every order against its payments and refunds."""
+    t = _layers(spark, root).t
+    return order_flow.order_payment_reconciliation(t.shop_orders, t.payments, t.refunds)
+
+
+def sales_filter_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales under every combination of category, region and channel filters."""
+    t = _layers(spark, root).t
+    return order_flow.sales_filter_cube(t.order_details, t.shop_orders, t.products)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders."""
+    t = _layers(spark, root).t
+    return order_flow.products_bought_together(t.order_details, t.shop_orders)
+
+
+def offer_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Each offer's sales against the equally long period before it."""
+    t = _layers(spark, root).t
+    return order_flow.offer_uplift(t.product_offers, t.order_details, t.shop_orders)
+
+
+#: Last days of the months of 2023.
+MONTH_ENDS_2023 = tuple(f"2023-{m:02d}-{calendar.monthrange(2023, m)[1]}" for m in range(1, 13))
+
+
+def stock_turnover_category_report(spark: SparkSession, root: str, as_of_dates=MONTH_ENDS_2023) -> DataFrame:
+    """Category stock turnover as of several dates, with the change from one date to the next."""
+    from ..session import cut_lineage
+    lay = _layers(spark, root)
+    movements, lines = cut_lineage(lay.fact_stock_movement), cut_lineage(lay.order_line_context)
+    turnover = [summaries.category_turnover(summaries.inventory_turnover_summary(
+        movements, lines, _layers(spark, root, as_of=day).dim_product, day)) for day in sorted(set(map(str, as_of_dates)))]
+    return summaries.turnover_report(turnover, lay.t.product_categories)

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_utc
 
@@ -65,9 +66,60 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10000,
     writer.mode("append").save()
 
 
+#: Characters that would break a CSV record or be lost in it, and how the text shows them.
+CSV_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+#: Texts of a missing and of an empty value.
+CSV_NULL, CSV_EMPTY = "\\N", "\\e"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Export a table as CSV with a header, replacing an earlier export at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export a table as CSV with a header, replacing an earlier export at ``path``.
+
+    Every record is one line, so that large files can be read in parts: within text, a
+    line feed is written ``\\n``, a carriage return ``\\r`` and a backslash ``\\s``. NULL is
+    ``\\N`` and empty text ``\\e``. Times are in UTC with microseconds. ``read_csv`` undoes all of this.
+    """
+    def text(name: str, kind: str) -> Column:
+        if kind == "timestamp":
+            c = F.date_format(F.to_utc_timestamp(name, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        else:
+            c = F.col(name).cast("string")
+            for raw, shown in CSV_ESCAPES if kind == "string" else ():
+                c = F.replace(c, F.lit(raw), F.lit(shown))
+        return F.when(c.isNull(), CSV_NULL).when(c == "", CSV_EMPTY).otherwise(c).alias(name)
+
+    df.select(*[text(*c) for c in df.dtypes]).write.mode("overwrite").options(**CSV_OPTIONS, quoteAll="true").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The rows that ``export_csv`` wrote, with the columns and types of ``like``."""
+    def value(name: str, kind: str) -> Column:
+        c = F.when(F.col(name) == CSV_EMPTY, "").otherwise(F.col(name))
+        for raw, shown in reversed(CSV_ESCAPES) if kind == "string" else ():
+            c = F.replace(c, F.lit(shown), F.lit(raw))
+        return c.cast(kind).alias(name)
+
+    texts = ", ".join(f"`{c}` string" for c in like.columns)
+    return spark.read.schema(texts).options(**CSV_OPTIONS, nullValue=CSV_NULL).csv(path).select(*[value(*c) for c in like.dtypes])
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the whole table at ``path``, in place of an earlier run's, and read it back."""
+    ensure_utc(df.sparkSession)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return read_written(df.sparkSession, path, df).select(*df.columns)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest ``n`` among the folders ``root/version=<n>``; None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), default=None)
 
 
 def create_layers(spark: SparkSession, root: str, tables: dict[str, DataFrame],

@@ -70,6 +70,24 @@ SCHEMAS: dict[str, str] = {
         "currency string, exchange_rate decimal(10,4), create_time timestamp, update_time timestamp"),
 }
 
+# Purchasing, log-in and offer feeds, which only the jobs named after them read.
+FEED_SCHEMAS: dict[str, str] = {
+    "purchase_orders": (
+        "purchase_order_id bigint, supplier_id bigint, order_date date, expected_delivery_date date, "
+        "actual_delivery_date date, status string, total_amount decimal(14,2), payment_status string, "
+        "shipping_cost decimal(12,2), created_at timestamp, updated_at timestamp"),
+    "purchase_order_items": (
+        "purchase_order_item_id bigint, purchase_order_id bigint, product_id bigint, quantity int, "
+        "unit_price decimal(12,2), total_price decimal(14,2), received_quantity int, status string"),
+    "user_login_logs": (
+        "log_id bigint, user_id bigint, login_time timestamp, logout_time timestamp, ip_address string, "
+        "device_type string, os_type string, browser_type string, session_id string, login_status string, "
+        "login_source string, location string, created_at timestamp"),
+    "product_offers": (
+        "offer_id bigint, promotion_id bigint, product_id bigint, promotion_price decimal(12,2), "
+        "start_time timestamp, end_time timestamp, stock_limit int, created_at timestamp"),
+}
+
 # Primary key (first column) of each source table.
 PRIMARY_KEYS: dict[str, str] = {name: ddl.split(" ", 1)[0] for name, ddl in SCHEMAS.items()}
 
@@ -77,7 +95,7 @@ SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 
 def schema_of(name: str) -> StructType:
-    return _parse_datatype_string(SCHEMAS[name])
+    return _parse_datatype_string(SCHEMAS.get(name) or FEED_SCHEMAS[name])
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,7 +113,7 @@ class SourceTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS and name not in FEED_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.root, name)

@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from storeledger.sources.tables import SOURCE_TABLES
+from storeledger.sources.tables import FEED_SCHEMAS, SOURCE_TABLES
 
 
 def duck_run(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *FEED_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
