@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import attach_row, growth_or_null, ladder, ratio_or_null, ratio_or_zero, rnd
 from ..functions.scale import approx_quantiles, exact_quantiles, global_running_sum
+from ..session import cut_lineage
 from .dimensions import as_date
 
 SALE_STATUSES = (1, 2, 3)
@@ -376,6 +377,7 @@ def user_value_layers(orders: DataFrame, as_of="2023-12-31") -> DataFrame:
     higher = ["frequency", "monetary", "avg_order_value", "growth"]
     lower = ["recency_days", "variation"]
     measures = lower + higher
+    per = cut_lineage(per)  # cut points and scores compare the very same values
     row = _cut_row(exact_quantiles(per, measures, QUINTILES), measures).select(
         *[F.col(m).alias(f"__c_{m}") for m in measures])
     s = attach_row(per, row)
