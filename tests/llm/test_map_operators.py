@@ -27,6 +27,12 @@ def test_page_text():
     assert main_text(parse("")) == "" and main_text(parse("<p>open")) == "open"
 
 
+def test_names_of_page_elements():
+    body = '<body class="single has-sidebar"><div class="ad">buy</div>'
+    assert main_text(parse(body + '<div class="elementor-widget elementor-widget-text-editor"><p>text</div></body>')) == "text"
+    assert main_text(parse(body + '<div class="main-menu">menu</div><div class="ads"><article class="comments">text</article></div></body>')) == "text"
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = made_up_docs(3, 200)
     got = assign_shards(spark.createDataFrame(rows, SCHEMA), 4).collect()
