@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.llm.html_text import main_text, parse
+from storeledger.llm.html_text import main_text, match, parse
 from storeledger.llm.secret_scan import base_findings, link_parts, weak_candidates
 from storeledger.llm.sharding import assign_shards
 
@@ -33,6 +33,20 @@ def test_names_of_page_elements():
     assert main_text(parse(body + '<div class="main-menu">menu</div><div class="ads"><article class="comments">text</article></div></body>')) == "text"
 
 
+def test_constant_lines_within_the_article():
+    post = "<h2>Needed</h2><ul><li>{0} eggs</ul><h2>Steps</h2><p>beat {0}<p>Wait.<p>bake {0}"
+    slots = f"<body><div>Home</div><h1>Shop</h1><div>{post}</div><div>Imprint</div></body>"
+    pairs: list = []
+    match(parse(slots.format(1)), parse(slots.format(2)), "", pairs)
+    constants = frozenset(f"{path}\n{a}" for path, a, b in pairs if a == b)
+    whole = "Needed 3 eggs Steps beat 3 Wait. bake 3"
+    assert main_text(parse(slots.format(3)), constants) == whole
+    marked = f"<body><div>Home</div><article>{post}</article></body>"
+    match(parse(marked.format(1)), parse(marked.format(2)), "", pairs)
+    constants = frozenset(f"{path}\n{a}" for path, a, b in pairs if a == b)
+    assert main_text(parse(marked.format(3)), constants) == whole
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = made_up_docs(3, 200)
     got = assign_shards(spark.createDataFrame(rows, SCHEMA), 4).collect()
