@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storeledger.llm.html_text import main_text, match, parse
+from storeledger.llm.html_text import extract_text, main_text, match, parse
 from storeledger.llm.secret_scan import base_findings, link_parts, weak_candidates
 from storeledger.llm.sharding import assign_shards
 
@@ -47,6 +47,13 @@ def test_constant_lines_within_the_article():
     assert main_text(parse(marked.format(3)), constants) == whole
 
 
+def test_template_larger_than_the_articles(spark):
+    page = "<style>{0}</style><body><div>{1}</div><div><p>news {2}</div></body>"
+    rows = [(f"http://a.example/{i}", page.format("p{margin:0}" * 50, "Home Shop Contact " * 20, i)) for i in range(12)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()
+    assert {r["url"]: r["text"] for r in got} == {url: f"news {i}" for i, (url, _) in enumerate(rows)}
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = made_up_docs(3, 200)
     got = assign_shards(spark.createDataFrame(rows, SCHEMA), 4).collect()
