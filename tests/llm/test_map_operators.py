@@ -54,6 +54,14 @@ def test_template_larger_than_the_articles(spark):
     assert {r["url"]: r["text"] for r in got} == {url: f"news {i}" for i, (url, _) in enumerate(rows)}
 
 
+def test_template_of_scattered_pages(spark):
+    rows = [(f"http://{host}.example/{i}", f"<div>Home of {host}</div><div><p>news {i}</div>") for i in range(12) for host in "ab"]
+    pages = spark.createDataFrame(rows + rows[:2] * 5, "url string, html string")
+    for parts in (1, 24):
+        got = extract_text(pages.repartition(parts)).collect()
+        assert sorted((r["url"], r["text"]) for r in got) == sorted((url, "news " + url.split("/")[-1]) for url, _ in rows + rows[:2] * 5)
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = made_up_docs(3, 200)
     got = assign_shards(spark.createDataFrame(rows, SCHEMA), 4).collect()
