@@ -102,12 +102,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, key: str = "doc_id"
     """
     grams = window - ANCHOR_WORDS + 1
 
-    def runs_of(raw: np.ndarray, offsets: np.ndarray) -> Runs:
+    def runs_of(raw: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> Runs:
         words = find_words(raw, offsets)
         least = sliding_min(ngram_hashes(words.hashes, ANCHOR_WORDS), grams)
         inside = np.flatnonzero(words.row[:len(least)] == words.row[window - 1:len(least) + window - 1])
         row, least = words.row[inside], least[inside]
-        first, last = anchor_runs(least, row)
+        first, last = anchor_runs(least, row, crowded)
         begin = inside[first]
         return row[first], least[first], begin - words.first[row[first]], words.start[begin], words.end[inside[last] + window - 1]
 
@@ -131,7 +131,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, key: str = "doc_id"
                 [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc", "n_words", "n_removed", "kept"])
 
-    found = repeated_spans(docs, runs_of, index_shard, key, text).hint("shuffle_hash")
+    found = repeated_spans(docs, runs_of, index_shard, window, key, text).hint("shuffle_hash")
     return (keyed(docs, key, text).join(found, "doc", "left")
             .mapInArrow(keep, "doc long, n_words long, n_removed long, kept string")
             .select(original_key().alias(key), "n_words", "n_removed", "kept"))

@@ -115,12 +115,12 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, key: str = "doc_id"
     """
     grams = window - ANCHOR_BYTES + 1
 
-    def runs_of(raw: np.ndarray, offsets: np.ndarray) -> Runs:
+    def runs_of(raw: np.ndarray, offsets: np.ndarray, crowded: np.ndarray) -> Runs:
         least = sliding_min(rolling_hash(raw, ANCHOR_BYTES), grams)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         inside = np.flatnonzero(row[:len(least)] == row[window - 1:len(least) + window - 1])
         row, least = row[inside], least[inside]
-        first, last = anchor_runs(least, row)
+        first, last = anchor_runs(least, row, crowded)
         begin = inside[first]
         return row[first], least[first], begin - offsets[row[first]], begin, inside[last] + window
 
@@ -141,7 +141,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, key: str = "doc_id"
                 [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = repeated_spans(docs, runs_of, index_shard, key, text).hint("shuffle_hash")
+    found = repeated_spans(docs, runs_of, index_shard, window, key, text).hint("shuffle_hash")
     return (keyed(docs, key, text).join(found, "doc", "left")
             .mapInArrow(keep, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(original_key().alias(key), "n_bytes", "n_removed", "n_spans", "kept"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
+from storeledger.llm import passages, prefix_free
 from storeledger.llm.fm_index import remove_repeated_words
 from storeledger.llm.prefix_free import remove_repeated_bytes
 
@@ -61,3 +63,31 @@ def test_empty_table_and_missing_key(spark, remove):
     text = "again and again " * 20
     got = remove(spark.createDataFrame([(None, text, None, None, None), (1, text, None, None, None)], SCHEMA)).collect()
     assert {r["doc_id"]: r["n_removed"] for r in got} == {None: 0, 1: 0}
+
+
+@pytest.mark.parametrize("remove, width", [(remove_repeated_words, 13), (remove_repeated_bytes, 50)])
+def test_crowded_anchors(spark, monkeypatch, remove, width):
+    monkeypatch.setattr(passages, "CROWDED", 2)
+    rows = made_up_docs(5)
+    split = (lambda t: re.findall(r"[^\x20\x09-\x0D]+", t)) if remove is remove_repeated_words else (lambda t: list(t.encode()))
+    gone = expected({r[0]: split(r[1] or "") for r in rows}, width)
+    got = remove(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {doc: sum(marks) for doc, marks in gone.items()}
+
+
+def test_passage_in_very_many_documents(spark, monkeypatch):
+    whole, limit = passages.repeated_spans, 2 * passages.SHARD_BYTES
+
+    def watched(docs, runs_of, index_shard, *rest):
+        def bounded(raw, offsets, owner):
+            assert len(raw) <= limit
+            return index_shard(raw, offsets, owner)
+        return whole(docs, runs_of, bounded, *rest)
+
+    monkeypatch.setattr(prefix_free, "repeated_spans", watched)
+    rng = random.Random(7)
+    passage = "a passage that all of these documents have in common, word by word"
+    rows = [(i, f"{rng.getrandbits(100):030x}{passage}{rng.getrandbits(100):030x}", None, None, None) for i in range(60_000)]
+    got = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "n_removed").collect()
+    gone = expected({r[0]: r[1] for r in rows}, 50)
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {doc: sum(marks) for doc, marks in gone.items()}
