@@ -20,6 +20,8 @@ from storeledger.session import checkpoint_root
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in no language: missing ones and those without letters."""
     profiles = language_id.learn_profiles(docs)
+    if not profiles:  # no document is labelled, so there is nothing to compare with
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify_language(docs, profiles).where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

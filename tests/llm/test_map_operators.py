@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from corpus_pipeline import keep_languages
 from storeledger.llm.html_text import extract_text, main_text, match, parse
 from storeledger.llm.secret_scan import base_findings, link_parts, weak_candidates
 from storeledger.llm.sharding import assign_shards
@@ -72,3 +73,9 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     sizes = [sum(r["size"] for r in got if r["shard"] == s) for s in range(4)]
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in got)
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["some words", "漢字", "12 + 3", " ", "", None]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r["doc_id"] for r in keep_languages(spark, docs, "").collect()) == [0, 1]
