@@ -71,6 +71,7 @@ def link_parts(base: list, weak: list, scope: int) -> list[tuple[str, int, int,
     """
     part_of = {**PART, **{kind: part for kind, part, _ in WEAK}}
     starts: dict[str, list[int]] = {"identifier": [], "secret": [], "endpoint": []}
+    stops: dict[str, list[int]] = {part: [] for part in starts}
     taken = {(s, e) for _, s, e in base}
     covered = sorted((s, e) for _, s, e in base)
     ends = [s for s, _ in covered]
@@ -79,15 +80,16 @@ def link_parts(base: list, weak: list, scope: int) -> list[tuple[str, int, int,
         at = bisect_right(ends, s) - 1
         if (s, e) not in taken and not (at >= 0 and covered[at][1] >= e):
             spans.append((kind, s, e))
-    for kind, s, _ in spans:
+    for kind, s, e in spans:
         starts[part_of[kind]].append(s)
-    for values in starts.values():
+        stops[part_of[kind]].append(e)
+    for values in (*starts.values(), *stops.values()):
         values.sort()
     needs = {"identifier": ("secret",), "secret": ("identifier",), "endpoint": ("identifier", "secret")}
     strong = {kind for kind in PART}
     out = []
     for kind, s, e in spans:
-        linked = any(bisect_left(starts[p], s - scope) < bisect_right(starts[p], e + scope) for p in needs[part_of[kind]])
+        linked = any(bisect_left(stops[p], s - scope) < bisect_right(starts[p], e + scope) for p in needs[part_of[kind]])
         if linked or kind in strong:
             out.append((kind, s, e, part_of[kind], linked))
     return sorted(out, key=lambda x: (x[1], KIND_ORDER[x[0]]))

@@ -22,6 +22,15 @@ def test_secrets():
     assert link_parts([], weak_candidates(alone, []), 200) == []
 
 
+def test_user_after_a_long_secret():
+    # made-up credentials
+    text = "token=" + "a1.b2-" * 100 + " user: someone"
+    base = base_findings(text)
+    assert [(kind, linked) for kind, *_, linked in link_parts(base, weak_candidates(text, base), 200)] == [("assign", True), ("user", True)]
+    far = text.replace(" user", " " * 202 + "user")
+    assert [(kind, linked) for kind, *_, linked in link_parts(base, weak_candidates(far, base), 200)] == [("assign", False)]
+
+
 def test_page_text():
     page = "<nav>menu</nav><article><h1>A &amp; B</h1><p>one<br>two  <b>th</b>ree<p>four<form>x</form></article><footer>f</footer>"
     assert main_text(parse(page)) == "A & B one two three four"
