@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, fm_index, html_text, language_id, ngram_join, pieces, prefix_free, secret_scan, sharding
+from . import (decontamination, filter_audit, fingerprints, fm_index, html_text, language_id, ngram_join, packing, pieces, prefix_free,
+               secret_scan, sharding)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +105,15 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes, loses and shares with the others, in every order, by source."""
+    return filter_audit.audit_quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def pack_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2048 tokens."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), file).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
