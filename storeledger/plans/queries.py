@@ -688,6 +688,25 @@ def incremental_order_load(spark: SparkSession, root: str, since: str = "2023-12
     return jobs.merge_changed_orders(spark, root, _run_folder(spark, "incremental_order_load"), since)
 
 
+def restate_daily_sales(spark: SparkSession, root: str, since: str = "2023-12-01 00:00:00") -> DataFrame:
+    """Build the sales layers as they stood at ``since``, then merge what changed from then on; every restated figure."""
+    from . import layer_jobs
+    return layer_jobs.restate_daily_sales(spark, root, _run_folder(spark, "restate_daily_sales"), since)
+
+
+def payment_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the payment side of the warehouse; takings per day and payment method."""
+    from . import layer_jobs
+    return layer_jobs.payment_warehouse_run(spark, root, _out(spark, "payment_warehouse_run"))
+
+
+def register_layer_tables(spark: SparkSession, root: str, run_time: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Write the raw layer, register its tables in a database of their own and describe their columns."""
+    from . import layer_jobs
+    folder = _run_folder(spark, "register_layer_tables")
+    return layer_jobs.register_raw_layer(spark, root, folder, f"raw_{folder.rsplit('/', 1)[1]}", run_time)
+
+
 def live_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Follow the stock ledger as a stream; the alert list once every movement has been read."""
     from ..sources import io

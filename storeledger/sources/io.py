@@ -31,6 +31,19 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, like: DataFrame, start=None, end=None, only: Sequence | None = None,
+               partition: str = "dt") -> DataFrame:
+    """A written table's partitions from ``start`` to ``end``, or those in ``only``; files of others are not opened."""
+    rows = read_written(spark, path, like).select(*like.columns)
+    if start is not None:
+        rows = rows.where(F.col(partition) >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(F.col(partition) <= F.lit(end).cast("date"))
+    if only is not None:
+        rows = rows.where(F.col(partition).isin(list(only)))
+    return rows
+
+
 def compact_date(run_date) -> str:
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date[:10])
@@ -122,24 +135,19 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return max((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), default=None)
 
 
-def create_layers(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                  partition_by: dict[str, str] | None = None) -> list[str]:
-    """Register layer tables (``<layer>.<name>`` -> Parquet under ``root``) if absent.
+def register_tables(spark: SparkSession, database: str, tables: dict[str, tuple[str, DataFrame, str]]) -> None:
+    """Make written tables known to the catalogue, so that any session can query ``database.<name>``.
 
-    ``tables`` maps ``"layer.name"`` to a DataFrame whose schema the table takes.
-    Existing data under a location is attached, and its partitions recovered.
+    ``tables`` maps a name to its folder, a frame with its columns, and its partition column.
+    A table that is absent is created with these columns over the folder; one that exists
+    stays as it is. Either way, partitions written since the last call become visible.
     """
-    created = []
-    for full_name, df in tables.items():
-        layer, name = full_name.split(".", 1)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        part = (partition_by or {}).get(full_name, "dt")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        location = f"{root.rstrip('/')}/{layer}/{name}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet "
-                  f"PARTITIONED BY ({part}) LOCATION '{location}'")
-        created.append(full_name)
-    return created
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, (path, like, partition) in tables.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
+        table = f"`{database}`.`{name}`"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def slice_path(target_root: str, name: str, start) -> str:
