@@ -7,7 +7,9 @@ adding rows. Returned frames are read back from what was written.
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.metrics import attach_row
 from ..operators import clickstream, facts, landing, marts, purchasing, quality, rules, summaries
 from ..operators.dimensions import as_date
-from ..session import cut_lineage
+from ..session import cut_lineage, ensure_utc
 from ..sources import io
 from ..sources.tables import load_tables
 from .layers import Layers, balance_start
@@ -183,85 +185,105 @@ def merge_changed_orders(spark: SparkSession, root: str, out_root: str, since="2
 
 # ---- the warehouse run ------------------------------------------------------
 
-MONTHLY_MARTS = ("user_spend_trend", "supplier_delivery_monthly", "inventory_turnover_monthly",
-                 "operations_trend_monthly")
-
-
-def warehouse_outputs(lay: Layers, start, end) -> dict[str, tuple[DataFrame, str]]:
-    """Every table of a warehouse run as ``name -> (frame, partition column)``, cut to the range."""
-    s, e = start, end
-    health = marts.inventory_health_daily(lay.stock_daily_balance, lay.product_sales_daily, s, e)
-    run_month = str(end)[:7]
-    out = {
-        "dim_user": (lay.dim_user, "dt"), "dim_product": (lay.dim_product, "dt"),
-        "dim_supplier": (lay.dim_supplier, "dt"), "dim_category": (lay.dim_category, "dt"),
-        "fact_order": (_in_range(lay.fact_order, "dt", s, e), "dt"),
-        "fact_order_line": (_in_range(lay.fact_order_line, "dt", s, e), "dt"),
-        "fact_stock_movement": (_in_range(lay.fact_stock_movement, "dt", s, e), "dt"),
-        "fact_price_change": (_in_range(facts.fact_price_change(lay.t.price_history, lay.t.products), "dt", s, e), "dt"),
-        "user_behavior_daily": (_in_range(lay.user_behavior_daily, "dt", s, e), "dt"),
-        "product_sales_daily": (_in_range(lay.product_sales_daily, "dt", s, e), "dt"),
-        "supplier_performance_daily": (_in_range(lay.supplier_performance_daily, "dt", s, e), "dt"),
-        "promotion_effect_daily": (_in_range(lay.promotion_effect_daily, "dt", s, e), "dt"),
-        "order_summary": (_in_range(lay.order_summary, "dt", s, e), "dt"),
-        "stock_daily_balance": (_in_range(lay.stock_daily_balance, "dt", s, e), "dt"),
-        "promotion_customers_daily": (_in_range(lay.promotion_customers_daily, "dt", s, e), "dt"),
-        "inventory_turnover_summary": (lay.inventory_turnover_summary, "dt"),
-        "user_value_mart": (marts.user_value_mart(lay.user_behavior_daily, s, e), "dt"),
-        "promo_sensitivity_mart": (marts.promo_sensitivity_mart(lay.user_behavior_daily, s, e), "dt"),
-        "user_spend_trend": (marts.user_spend_trend(lay.user_behavior_daily, lay.dim_user, s, e), "month"),
-        "hot_product_rank": (marts.hot_product_rank(lay.product_sales_daily, s, e), "dt"),
-        "category_sales_mart": (marts.category_sales_mart(lay.product_sales_daily, lay.dim_category, s, e), "dt"),
-        "supplier_score_rank": (marts.supplier_score_rank(lay.supplier_performance_daily, s, e), "dt"),
-        "supplier_delivery_monthly": (marts.supplier_delivery_monthly(lay.supplier_daily_counts, s, e), "month"),
-        "promotion_effect_rank": (marts.promotion_effect_rank(lay.promotion_effect_daily, s, e), "dt"),
-        "promotion_customer_mart": (marts.promotion_customer_mart(lay.promotion_customers_daily, s, e), "dt"),
-        "inventory_health_daily": (health, "dt"),
-        "inventory_turnover_monthly": (_in_range(marts.inventory_turnover_monthly(
-            lay.stock_daily_balance, lay.product_sales_daily, lay.t.products), "month",
-            F.trunc(as_date(s), "month"), e), "month"),
-        "operations_overall_daily": (marts.operations_overall_daily(
-            lay.user_behavior_daily, lay.order_summary, health, lay.supplier_performance_daily, s, e), "dt"),
-        "operations_trend_monthly": (_in_range(marts.operations_trend_monthly(lay.order_summary, run_month), "month",
-                                               F.trunc(as_date(s), "month"), e), "month"),
-    }
-    return out
+SUMMARIES = ("user_behavior_daily", "product_sales_daily", "supplier_performance_daily", "promotion_effect_daily")
+MARTS = ("user_value_mart", "promo_sensitivity_mart", "user_spend_trend", "hot_product_rank", "category_sales_mart",
+         "supplier_score_rank", "supplier_delivery_monthly", "promotion_effect_rank", "promotion_customer_mart",
+         "inventory_health_daily", "inventory_turnover_monthly", "operations_overall_daily", "operations_trend_monthly")
+MONTHLY_MARTS = ("user_spend_trend", "supplier_delivery_monthly", "inventory_turnover_monthly", "operations_trend_monthly")
 
 
-def daily_warehouse_run(spark: SparkSession, root: str, out_root: str, start="2023-12-01", end="2023-12-31",
-                        run_time="2024-01-01 00:00:00") -> DataFrame:
-    """Run all layers for ``[start, end]`` in dependency order and write each output by ``dt`` (or month).
+def _date(day) -> _dt.date:
+    return _dt.date.fromisoformat(str(day)[:10])
 
-    History before ``start`` is read wherever a rule looks back, but only
-    partitions inside the range are written. The shared facts are materialised
-    once in the checkpoint folder so the many outputs do not recompute them.
-    Returns rows per output table and partition written.
+
+def _shared_layers(spark: SparkSession, root: str, start, end) -> Layers:
+    """Layers for ``[start, end]`` whose shared frames are computed once.
+
+    Lookups know every user, product and supplier, and balances run to the end of the last
+    month, so that a range ending in mid-month has the same rows as a longer one.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    land_source_tables(spark, root, out_root, run_time, start=start, end=end)
-    lay = Layers(load_tables(spark, root), as_of=str(end), start=balance_start(start), end=str(end))
+    last = _date(end)
+    lay = Layers(load_tables(spark, root), start=balance_start(start), end=str(last.replace(day=calendar.monthrange(last.year, last.month)[1])))
     for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
                  "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
         lay.__dict__[name] = cut_lineage(getattr(lay, name))
-    counts = []
-    for name, (df, part) in warehouse_outputs(lay, start, end).items():
-        layer = "dim" if name.startswith("dim_") else "dwd" if name.startswith("fact_") else \
-            "ads" if (name.endswith("_mart") or name.endswith("_rank") or name in MONTHLY_MARTS
-                      or name.startswith("operations") or name == "inventory_health_daily") else "dws"
-        path = f"{out_root}/{layer}/{name}"
-        io.write_partitions(df, path, (part,))
-        lo = F.trunc(as_date(start), "month") if part == "month" else as_date(start)
-        counts.append(io.read_written(spark, path, df).where(F.col(part).between(lo, as_date(end)))
-                      .groupBy(F.col(part).alias("dt")).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), F.col("dt").cast("date").alias("dt"), "row_count"))
-    return _union(counts)
+    return lay
+
+
+def base_tables(lay: Layers, end) -> dict[str, DataFrame]:
+    """Dimensions as of ``end``, facts and daily summaries."""
+    then = Layers(lay.t, as_of=str(end))
+    return {
+        "dim_user": then.dim_user, "dim_product": then.dim_product, "dim_supplier": then.dim_supplier, "dim_category": then.dim_category,
+        "fact_order": then.fact_order, "fact_order_line": lay.fact_order_line, "fact_stock_movement": lay.fact_stock_movement,
+        "fact_price_change": facts.fact_price_change(lay.t.price_history, lay.t.products),
+        **{name: getattr(lay, name) for name in (*SUMMARIES, "order_summary", "stock_daily_balance", "promotion_customers_daily")},
+        "inventory_turnover_summary": summaries.inventory_turnover_summary(lay.fact_stock_movement, lay.order_line_context, then.dim_product, end),
+    }
 
 
-SERVED_SUMMARIES = ("user_behavior_daily", "product_sales_daily", "supplier_performance_daily", "promotion_effect_daily")
-SERVED_MARTS = ("user_value_mart", "promo_sensitivity_mart", "user_spend_trend", "hot_product_rank",
-                "category_sales_mart", "supplier_score_rank", "supplier_delivery_monthly", "promotion_effect_rank",
-                "promotion_customer_mart", "inventory_health_daily", "inventory_turnover_monthly",
-                "operations_overall_daily", "operations_trend_monthly")
+def daily_marts(days: Callable[[str], DataFrame], lay: Layers, start, end) -> dict[str, DataFrame]:
+    """Marts by day. ``days`` gives a summary's rows of the range; only stock health looks further back."""
+    return {
+        "user_value_mart": marts.user_value_mart(days("user_behavior_daily"), start, end),
+        "promo_sensitivity_mart": marts.promo_sensitivity_mart(days("user_behavior_daily"), start, end),
+        "hot_product_rank": marts.hot_product_rank(days("product_sales_daily"), start, end),
+        "category_sales_mart": marts.category_sales_mart(days("product_sales_daily"), lay.dim_category, start, end),
+        "supplier_score_rank": marts.supplier_score_rank(days("supplier_performance_daily"), start, end),
+        "promotion_effect_rank": marts.promotion_effect_rank(days("promotion_effect_daily"), start, end),
+        "promotion_customer_mart": marts.promotion_customer_mart(days("promotion_customers_daily"), start, end),
+        "inventory_health_daily": marts.inventory_health_daily(days("stock_daily_balance"), lay.product_sales_daily, start, end),
+    }
+
+
+def overview_marts(days: Callable[[str], DataFrame], lay: Layers, start, end) -> dict[str, DataFrame]:
+    """The daily overview, which needs the stock health of the range, and the marts by month, which compare with earlier months."""
+    first = F.trunc(as_date(start), "month")
+    return {
+        "operations_overall_daily": marts.operations_overall_daily(days("user_behavior_daily"), days("order_summary"), days("inventory_health_daily"),
+                                                                   days("supplier_performance_daily"), start, end),
+        "user_spend_trend": marts.user_spend_trend(lay.user_behavior_daily, lay.dim_user, start, end),
+        "supplier_delivery_monthly": marts.supplier_delivery_monthly(lay.supplier_daily_counts, start, end),
+        "inventory_turnover_monthly": _in_range(marts.inventory_turnover_monthly(lay.stock_daily_balance, lay.product_sales_daily, lay.t.products),
+                                                "month", first, end),
+        "operations_trend_monthly": _in_range(marts.operations_trend_monthly(lay.order_summary, str(end)[:7]), "month", first, end),
+    }
+
+
+def daily_warehouse_run(spark: SparkSession, root: str, out_root: str, start="2023-12-01", end="2023-12-31",
+                        run_time="2024-01-01 00:00:00") -> DataFrame:
+    """Run all layers for ``[start, end]`` in dependency order and write each table by ``dt`` (or month).
+
+    Only partitions inside the range are written. History before ``start`` is read from the
+    sources wherever a rule looks back; the marts by day are built from the summaries just
+    written. Every table is in the catalogue afterwards, in a database for each layer
+    (``ods``, ``dim``, ``dwd``, ``dws``, ``ads``). Returns rows per table and partition written.
+    """
+    ensure_utc(spark)
+    landed = land_source_tables(spark, root, out_root, run_time, start=start, end=end)
+    lay = _shared_layers(spark, root, start, end)
+    written: dict[str, tuple[str, DataFrame, str]] = {}
+    catalogue: dict[str, dict] = {"ods": {feed: (f"{out_root}/ods/{feed}", landing.land_feed(lay.t.get(feed), feed, run_time), "dt") for feed in SHOP_FEEDS}}
+
+    def days(name: str) -> DataFrame:
+        path, like, partition = written[name]
+        return io.read_table(spark, path, like, _date(start).replace(day=1) if partition == "month" else start, end, partition=partition)
+
+    def write(tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            partition = "month" if name in MONTHLY_MARTS else "dt"
+            layer = "ads" if name in MARTS else {"dim": "dim", "fact": "dwd"}.get(name.split("_")[0], "dws")
+            written[name] = catalogue.setdefault(layer, {})[name] = (f"{out_root}/{layer}/{name}", df, partition)
+            io.write_partitions(df if partition == "month" else _in_range(df, "dt", start, end), written[name][0], (partition,))
+
+    write(base_tables(lay, end))
+    write(daily_marts(days, lay, start, end))
+    write(overview_marts(days, lay, start, end))
+    for layer, tables in catalogue.items():
+        io.register_tables(spark, layer, tables)
+    counts = [days(name).groupBy(F.col(partition).cast("date").alias("dt")).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "dt", "row_count") for name, (_, _, partition) in written.items()]
+    return _union([landed.withColumnRenamed("source_table", "table_name"), *counts])
 
 
 def publish_serving_slice(spark: SparkSession, root: str, target_root: str, dt="2023-12-31", fmt: str = "parquet",
@@ -270,26 +292,21 @@ def publish_serving_slice(spark: SparkSession, root: str, target_root: str, dt="
 
     The slice replaces the same slice in the target; a failed write fails the job.
     """
-    day = _dt.date.fromisoformat(str(dt))
-    month_start = day.replace(day=1)
-    lay = Layers(load_tables(spark, root), as_of=str(day), start=balance_start(month_start), end=str(day))
-    for name in ("dim_user", "dim_product", "fact_order", "fact_order_line", "order_line_context", "stock_daily_balance",
-                 "product_sales_daily", "user_behavior_daily", "supplier_daily_counts"):
-        lay.__dict__[name] = cut_lineage(getattr(lay, name))
-    outputs = warehouse_outputs(lay, month_start, day)
+    day = _date(dt)
+    lay = _shared_layers(spark, root, day.replace(day=1), day)
+    outputs = {name: getattr(lay, name) for name in (*SUMMARIES, "order_summary", "stock_daily_balance", "promotion_customers_daily")}
+    outputs |= daily_marts(outputs.get, lay, day, day)
+    outputs |= overview_marts(outputs.get, lay, day, day)
     slices = {}
-    for name in SERVED_SUMMARIES + SERVED_MARTS:
-        df, part = outputs[name]
-        if part == "month":
-            slices[name] = (df.where(F.col("month") == F.lit(month_start)), month_start)
-        else:
-            slices[name] = (df.where(F.col("dt") == F.lit(day)), day)
+    for name in SUMMARIES + MARTS:
+        column, first = ("month", day.replace(day=1)) if name in MONTHLY_MARTS else ("dt", day)
+        slices[name] = (outputs[name].where(F.col(column) == F.lit(first)), first)
     io.publish(slices, target_root, fmt, options)
     counts = []
-    for name, (df, start) in slices.items():
-        counts.append(spark.read.format(fmt).schema(df.schema).load(io.slice_path(target_root, name, start))
+    for name, (df, first) in slices.items():
+        counts.append(spark.read.format(fmt).schema(df.schema).load(io.slice_path(target_root, name, first))
                       .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), F.lit(start).alias("slice_start"), "row_count"))
+                      .select(F.lit(name).alias("table_name"), F.lit(first).alias("slice_start"), "row_count"))
     return _union(counts)
 
 
