@@ -102,18 +102,13 @@ def period_value(df: DataFrame, keys: Sequence[str], index: str, value: str, bac
     return F.max(F.col(value)).over(w)
 
 
-def rank_by(score: str | Column, within: Sequence[str], tie_break: Sequence[str]) -> Column:
-    """Row number 1..n by descending score, NULLs last, ties by ``tie_break`` ascending."""
-    w = Window.partitionBy(*within).orderBy(col_(score).desc_nulls_last(), *[F.col(t).asc_nulls_last() for t in tie_break])
-    return F.row_number().over(w)
-
-
 def minmax_score(df: DataFrame, weights: dict[str, float], within: Sequence[str], out: str,
                  invert: Sequence[str] = ()) -> DataFrame:
     """Weighted sum of ``(x - min) / (max - min)`` within each ``within`` group.
 
     Minima and maxima come from a grouped aggregate joined back (one row per group,
-    so the join side is bounded by the number of groups). If any input is
+    so the join side is bounded by the number of groups). ``df`` is read twice, so it should
+    be a written or checkpointed result. If any input is
     constant in a group the whole score is NULL there. Columns in ``invert`` enter
     as ``1 - norm(x)``.
     """

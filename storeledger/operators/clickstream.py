@@ -25,15 +25,25 @@ def parse_event_time(col: str = "behavior_time") -> F.Column:
     return F.try_to_timestamp(F.col(col), F.lit(EVENT_TIME_FORMAT))
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Drop repeats, rows without a user and unknown types; add ``event_time``.
+def events_between(events: DataFrame, start, end) -> DataFrame:
+    """Events from the day ``start`` to the day ``end`` with their ``event_time``.
+
+    The text format sorts like the time, so most other rows are skipped while reading.
+    """
+    lo, hi = as_date(start), as_date(end)
+    return (events.where(F.col("behavior_time").between(lo.cast("string"), F.date_add(hi, 1).cast("string")))
+                  .withColumn("event_time", parse_event_time()).where(F.to_date("event_time").between(lo, hi)))
+
+
+def clean_events(events: DataFrame, start=None, end=None) -> DataFrame:
+    """Drop repeats, rows without a user and unknown types; add ``event_time``; with dates, only days from ``start`` to ``end``.
 
     Rows with one ``behavior_id`` are copies, so one of them stays and only the
-    columns that a job uses are shuffled.
+    columns that a job uses are shuffled. Copies share their time, so the dates are judged first.
     """
-    return (events.where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
-                  .dropDuplicates(["behavior_id"])
-                  .withColumn("event_time", parse_event_time()))
+    rows = events.withColumn("event_time", parse_event_time()) if start is None else events_between(events, start, end)
+    return (rows.where(F.col("user_id").isNotNull() & F.col("behavior_type").isin(*FUNNEL_TYPES))
+                .dropDuplicates(["behavior_id"]))
 
 
 def session_activity(clean: DataFrame, width: str = "30 minutes", arrival_day: bool = False) -> DataFrame:
@@ -96,13 +106,19 @@ def quality_trend_daily(events: DataFrame) -> DataFrame:
                       "accuracy_change", "timeliness_change")
 
 
-def _share_map(rows: DataFrame, column: str, name: str) -> DataFrame:
-    counts = (rows.groupBy("user_id", F.coalesce(F.col(column), F.lit("unknown")).alias("__v"))
-                  .agg(F.count(F.lit(1)).alias("__n")))
-    totals = counts.groupBy("user_id").agg(F.sum("__n").alias("__t"))
-    return (counts.join(totals, "user_id")
-                  .groupBy("user_id")
-                  .agg(F.map_from_entries(F.collect_list(F.struct(F.col("__v"), F.col("__n") / F.col("__t")))).alias(name)))
+SHARES = {"device_type": "device_share", "referrer_type": "referrer_share", "browser_type": "browser_share"}
+
+
+def _value_shares(rows: DataFrame) -> DataFrame:
+    """Per user a map for each column in ``SHARES``: value -> share of the user's rows."""
+    values = F.array(*[F.struct(F.lit(c).alias("kind"), F.coalesce(F.col(c), F.lit("unknown")).alias("value")) for c in SHARES])
+    counts = (rows.select("user_id", F.explode(values).alias("v")).groupBy("user_id", "v.kind", "v.value")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    entry = F.struct("value", "n")
+    listed = counts.groupBy("user_id").agg(F.sum(F.when(F.col("kind") == "device_type", F.col("n"))).alias("__all"), *[
+        F.collect_list(F.when(F.col("kind") == kind, entry)).alias(name) for kind, name in SHARES.items()])
+    return listed.select("user_id", *[F.map_from_entries(F.transform(name, lambda e: F.struct(e["value"], e["n"] / F.col("__all")))).alias(name)
+                                      for name in SHARES.values()])
 
 
 def user_activity_30d(events: DataFrame, as_of="2023-12-31") -> DataFrame:
@@ -113,26 +129,19 @@ def user_activity_30d(events: DataFrame, as_of="2023-12-31") -> DataFrame:
     place.
     """
     day = as_date(as_of)
-    rows = (events.where(F.col("user_id").isNotNull()).dropDuplicates(["behavior_id"])
-                  .withColumn("event_time", parse_event_time())
-                  .where(F.to_date("event_time").between(F.date_sub(day, 29), day)))
-    per_session = rows.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("__n"))
-    bounces = per_session.groupBy("user_id").agg(F.count(F.when(F.col("__n") == 1, 1)).alias("bounce_count"))
-    base = (rows.groupBy("user_id")
-            .agg(F.countDistinct("session_id").alias("visit_count"),
-                 F.sum("stay_time").alias("total_stay_time"),
-                 F.count(F.lit(1)).alias("page_views"),
-                 F.countDistinct("page_id").alias("distinct_pages"),
-                 *[F.count(F.when(F.col("behavior_type") == t, 1)).alias(f"{t}_count") for t in FUNNEL_TYPES],
-                 F.countDistinct(F.to_date("event_time")).alias("active_days"),
-                 F.max("event_time").alias("last_visit")))
-    out = (base.join(bounces, "user_id", "left")
-               .join(_share_map(rows, "device_type", "device_share"), "user_id", "left")
-               .join(_share_map(rows, "referrer_type", "referrer_share"), "user_id", "left")
-               .join(_share_map(rows, "browser_type", "browser_share"), "user_id", "left"))
+    rows = events_between(events.where(F.col("user_id").isNotNull()), F.date_sub(day, 29), day).dropDuplicates(["behavior_id"])
+    per_session = (rows.groupBy("user_id", "session_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("stay_time").alias("stay"), F.max("event_time").alias("last"),
+                        *[F.count(F.when(F.col("behavior_type") == t, 1)).alias(t) for t in FUNNEL_TYPES]))
+    visits = (per_session.groupBy("user_id")
+              .agg(F.count("session_id").alias("visit_count"), F.sum("stay").alias("total_stay_time"), F.sum("n").alias("page_views"),
+                   F.count(F.when(F.col("n") == 1, 1)).alias("bounce_count"),
+                   *[F.sum(t).alias(f"{t}_count") for t in FUNNEL_TYPES], F.max("last").alias("last_visit")))
+    distinct = rows.groupBy("user_id").agg(F.countDistinct("page_id").alias("distinct_pages"),
+                                           F.countDistinct(F.to_date("event_time")).alias("active_days"))
+    out = visits.join(distinct, "user_id").join(_value_shares(rows), "user_id")
     return out.select("user_id", "visit_count", "total_stay_time", "page_views", "distinct_pages",
-                      F.coalesce("bounce_count", F.lit(0)).cast("long").alias("bounce_count"),
-                      "view_count", "click_count", "cart_count", "order_count", "active_days", "last_visit",
+                      "bounce_count", "view_count", "click_count", "cart_count", "order_count", "active_days", "last_visit",
                       "device_share", "referrer_share", "browser_share")
 
 

@@ -10,11 +10,15 @@ before, looked up with a range frame over a month index.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import (growth_or_zero, ladder, mean_exact, mean_of, minmax_score, month_index,
-                                 period_value, rank_by, ratio_or_zero, rnd)
+                                 period_value, ratio_or_zero, rnd)
+from ..functions.scale import rank_in_groups
+from ..session import cut_lineage
 from .dimensions import as_date
 
 
@@ -26,6 +30,11 @@ def in_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return df
 
 
+def ranked_by_day(base: DataFrame, weights: dict[str, float], key: str, invert: Sequence[str] = ()) -> DataFrame:
+    """Add the day's min-max ``__score`` and the rank ``rank_num`` by it; ``base`` is computed once for both."""
+    return rank_in_groups(minmax_score(cut_lineage(base), weights, ["dt"], "__score", invert), "__score", ["dt"], key, "rank_num")
+
+
 def user_value_mart(user_daily: DataFrame, start=None, end=None) -> DataFrame:
     """Per day and user level: buying users, mean order count and mean spend (under two names)."""
     mean_amount = rnd(mean_of("total_amount"), 2)
@@ -72,10 +81,10 @@ def hot_product_rank(product_daily: DataFrame, start=None, end=None) -> DataFram
     base = in_range(product_daily, "dt", start, end).select(
         "dt", "product_id", "category_id", "total_quantity",
         F.col("total_amount").cast("double").alias("total_amount"), F.col("avg_rating").cast("double").alias("avg_rating"))
-    scored = minmax_score(base, {"total_quantity": 0.4, "total_amount": 0.3, "avg_rating": 0.3}, ["dt"], "__score")
+    scored = ranked_by_day(base, {"total_quantity": 0.4, "total_amount": 0.3, "avg_rating": 0.3}, "product_id")
     return scored.select("dt", "product_id", "category_id", "total_quantity", "total_amount", "avg_rating",
                          rnd("__score", 2).alias("popularity_score"),
-                         rank_by("__score", ["dt"], ["product_id"]).alias("rank_num"))
+                         "rank_num")
 
 
 def category_sales_mart(product_daily: DataFrame, dim_category: DataFrame, start=None, end=None) -> DataFrame:
@@ -98,12 +107,11 @@ def supplier_score_rank(supplier_daily: DataFrame, start=None, end=None) -> Data
     """Daily supplier ranking: 0.4 norm(sales) + 0.3 (1 - norm(issue rate)) + 0.3 norm(on-time rate)."""
     base = in_range(supplier_daily, "dt", start, end).select(
         "dt", "supplier_id", F.col("total_sales").cast("double").alias("total_sales"), "on_time_rate", "quality_issue_rate")
-    scored = minmax_score(base, {"total_sales": 0.4, "quality_issue_rate": 0.3, "on_time_rate": 0.3}, ["dt"],
-                          "__score", invert=["quality_issue_rate"])
+    scored = ranked_by_day(base, {"total_sales": 0.4, "quality_issue_rate": 0.3, "on_time_rate": 0.3}, "supplier_id", ["quality_issue_rate"])
     return scored.select("dt", "supplier_id", "total_sales", rnd("on_time_rate", 4).alias("on_time_rate"),
                          rnd("quality_issue_rate", 4).alias("quality_issue_rate"),
                          rnd("__score", 2).alias("supplier_score"),
-                         rank_by("__score", ["dt"], ["supplier_id"]).alias("rank_num"))
+                         "rank_num")
 
 
 def supplier_delivery_monthly(supplier_daily_counts: DataFrame, start=None, end=None) -> DataFrame:
@@ -130,12 +138,11 @@ def promotion_effect_rank(promotion_daily: DataFrame, start=None, end=None) -> D
         "dt", "promotion_id", sales.alias("total_sales"), "customer_count", cost.alias("total_discount"),
         F.when(cost > 0, (sales - cost) / cost).otherwise(F.lit(0.0)).alias("promotion_roi"),
         F.when(sales > 0, cost / (sales + cost)).otherwise(F.lit(0.0)).alias("discount_rate"))
-    scored = minmax_score(base, {"total_sales": 0.3, "promotion_roi": 0.3, "customer_count": 0.2, "discount_rate": 0.2},
-                          ["dt"], "__score")
+    scored = ranked_by_day(base, {"total_sales": 0.3, "promotion_roi": 0.3, "customer_count": 0.2, "discount_rate": 0.2}, "promotion_id")
     return scored.select("dt", "promotion_id", "total_sales", "customer_count", "total_discount",
                          rnd("promotion_roi", 2).alias("promotion_roi"), rnd("discount_rate", 4).alias("discount_rate"),
                          rnd("__score", 2).alias("effectiveness_score"),
-                         rank_by("__score", ["dt"], ["promotion_id"]).alias("rank_num"))
+                         "rank_num")
 
 
 def promotion_customer_mart(promotion_customers: DataFrame, start=None, end=None) -> DataFrame:

@@ -1,9 +1,7 @@
 """Deterministic business rules applied to the tables as Spark jobs.
 
-Time-range lookups (campaign windows, offers) are interval joins: each window
-is exploded into the days it covers, equi-joined on (key, day) and then
-filtered on exact times, so no pair of rows is compared unless they share a
-day. The as-of price lookup is a segmented scan over the product's timeline.
+Time-range lookups (campaign windows, offers) are reduced to one row per day (and key)
+before they meet the orders. The as-of price lookup is a segmented scan over the product's timeline.
 """
 
 from __future__ import annotations
@@ -14,39 +12,35 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.scale import BLOCK_ROWS, split_busy_groups
 from .dimensions import HOLIDAYS_2023, as_date, holiday_days, latest_version
 
 
 def value_as_of(probes: DataFrame, log: DataFrame, key: str, probe_id: str, probe_time: str, log_time: str,
-                log_order: str, value_cols: Sequence[str]) -> DataFrame:
+                log_order: str, value_cols: Sequence[str], rows: int = BLOCK_ROWS) -> DataFrame:
     """For each probe, the latest log row of the same key at or before the probe's time.
 
-    ``probe_id`` identifies a probe row. Equal log times resolve to the higher ``log_order``. Probe and log rows are
-    unioned and ordered per (key, day); a one-row-per-(key, day) summary of the
-    log carries the latest value into later days, so a busy key is still split
-    across many tasks. Adds ``__asof`` (a struct of ``value_cols`` plus the log
-    time as ``changed_at``) to the probes.
+    Equal log times resolve to the higher ``log_order``. Probes and log rows are put in one order
+    per key and day, and busy days are cut into blocks; the last log row of each block is carried
+    into later ones, so a busy key is split across many tasks and no row is joined back. Adds
+    ``__asof`` (a struct of ``value_cols`` plus the log time as ``changed_at``) to the probes.
     """
     packed = F.struct(*[F.col(c) for c in value_cols], F.col(log_time).alias("changed_at"))
-    lg = log.select(F.col(key).alias("__k"), F.col(log_time).alias("__t"), F.lit(0).alias("__kind"),
-                    F.col(log_order).cast("long").alias("__ord"), packed.alias("__val"),
-                    F.lit(None).cast("long").alias("__probe"))
-    pr = probes.withColumn("__probe", F.col(probe_id).cast("long"))
-    pu = pr.select(F.col(key).alias("__k"), F.col(probe_time).alias("__t"), F.lit(1).alias("__kind"),
-                   F.lit(None).cast("long").alias("__ord"), F.lit(None).cast(lg.schema["__val"].dataType).alias("__val"),
-                   "__probe")
-    u = lg.unionByName(pu).withColumn("__day", F.to_date("__t"))
-    w_in = (Window.partitionBy("__k", "__day").orderBy("__t", "__kind", "__ord")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = u.withColumn("__in_day", F.last("__val", ignorenulls=True).over(w_in)).where(F.col("__kind") == 1)
-    day_last = (lg.withColumn("__day", F.to_date("__t")).groupBy("__k", "__day")
-                .agg(F.max_by("__val", F.struct("__t", "__ord")).alias("__day_val")))
-    days = u.select("__k", "__day").distinct().join(day_last, ["__k", "__day"], "left")
-    w_days = Window.partitionBy("__k").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.withColumn("__carry", F.last("__day_val", ignorenulls=True).over(w_days)).select("__k", "__day", "__carry")
-    found = (within.join(carry, ["__k", "__day"], "left")
-             .select("__probe", F.coalesce("__in_day", "__carry").alias("__asof")))
-    return pr.join(found, "__probe", "left").drop("__probe")
+    whole = F.struct(*probes.columns)
+    entries = log.select(F.col(key).alias("__k"), F.col(log_time).alias("__t"), F.lit(0).alias("__kind"),
+                         F.col(log_order).cast("long").alias("__ord"), packed.alias("__val"),
+                         F.lit(None).cast(probes.select(whole.alias("row")).schema["row"].dataType).alias("__row"))
+    asked = probes.select(F.col(key).alias("__k"), F.col(probe_time).alias("__t"), F.lit(1).alias("__kind"),
+                          F.col(probe_id).cast("long").alias("__ord"), F.lit(None).cast(entries.schema["__val"].dataType).alias("__val"),
+                          whole.alias("__row"))
+    order, part = ["__t", "__kind", "__ord"], ["__k", "__day", "__block"]
+    both = split_busy_groups(entries.unionByName(asked).withColumn("__day", F.to_date("__t")), part[:2], F.struct(*order), order, rows=rows)
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = both.groupBy(*part).agg(F.max_by("__val", F.when(F.col("__kind") == 0, F.struct(*order))).alias("__last"))
+    earlier = Window.partitionBy("__k").orderBy("__day", "__block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*part, F.last("__last", ignorenulls=True).over(earlier).alias("__carry"))
+    found = both.withColumn("__own", F.last("__val", ignorenulls=True).over(so_far)).where(F.col("__kind") == 1)
+    return found.join(carry, part, "left").select("__row.*", F.coalesce("__own", "__carry").alias("__asof"))
 
 
 def price_as_of_order(lines: DataFrame, price_history: DataFrame) -> DataFrame:
@@ -85,27 +79,41 @@ def _window_days(df: DataFrame, start: str, end: str) -> F.Column:
     return F.explode(F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end))))
 
 
+def campaign_days(promotions: DataFrame) -> DataFrame:
+    """The promotion that counts at every time of each day: one row per ``__day`` with its ``__spans``.
+
+    Overlapping windows are cut where one starts or ends. Each span has its first instant in
+    microseconds (``since``) and the lowest promotion running then, NULL if there is none.
+    """
+    start, end = F.unix_micros("start_time"), F.unix_micros("end_time") + 1
+    day, day_micros = F.unix_date("__day"), F.lit(86_400_000_000)
+    valid = promotions.where(F.col("end_time") >= F.col("start_time"))
+    clipped = (valid.select("promotion_id", start.alias("a"), end.alias("z"), _window_days(valid, "start_time", "end_time").alias("__day"))
+               .select("__day", "promotion_id", F.greatest("a", day * day_micros).alias("a"), F.least("z", (day + 1) * day_micros).alias("z")))
+    # promotions that run all day, most of them, come down to one row
+    spans = clipped.groupBy("__day", "a", "z").agg(F.min("promotion_id").alias("promotion_id"))
+    by_day = spans.groupBy("__day").agg(F.collect_list(F.struct("a", "z", "promotion_id")).alias("w"))
+    cuts = F.array_distinct(F.concat(F.transform("w", lambda w: w["a"]), F.transform("w", lambda w: w["z"])))
+    lowest = lambda at: F.array_min(F.transform(F.filter("w", lambda w: (w["a"] <= at) & (at < w["z"])), lambda w: w["promotion_id"]))
+    return by_day.select("__day", F.transform(cuts, lambda at: F.struct(at.alias("since"), lowest(at).alias("promotion_id"))).alias("__spans"))
+
+
 def tag_campaigns(orders: DataFrame, promotions: DataFrame, holidays=HOLIDAYS_2023) -> DataFrame:
     """Re-derive each order's source and promotion from the windows its time falls in.
 
     A promotion window contains the order when ``start <= created_at <= end``;
-    the lowest such promotion wins, then a holiday day, then normal.
+    the lowest such promotion wins, then a holiday day, then normal. An order meets the one
+    row of its day, however many promotions run.
     """
-    valid = promotions.where(F.col("end_time") >= F.col("start_time"))
-    by_day = valid.select("promotion_id", "start_time", "end_time", _window_days(valid, "start_time", "end_time").alias("__day"))
-    o = orders.select("order_id", "created_at", F.to_date("created_at").alias("__day"))
-    hits = (o.join(by_day, "__day")
-            .where((F.col("created_at") >= F.col("start_time")) & (F.col("created_at") <= F.col("end_time")))
-            .groupBy("order_id").agg(F.min("promotion_id").alias("__promo")))
-    hol_days = holiday_days(orders.sparkSession, "__day", holidays).withColumn("__holiday", F.lit(True))
-    stored = orders.select("order_id", F.col("order_source").alias("stored_source"), F.col("promotion_id").alias("__stored_promo"))
-    j = (o.join(hits, "order_id", "left").join(F.broadcast(hol_days), "__day", "left").join(stored, "order_id"))
-    source = (F.when(F.col("__promo").isNotNull(), "promotion")
+    holiday = holiday_days(orders.sparkSession, "__day", holidays).withColumn("__holiday", F.lit(True))
+    j = (orders.select("order_id", "created_at", F.to_date("created_at").alias("__day"), F.col("order_source").alias("stored_source"),
+                       F.col("promotion_id").alias("__stored"))
+         .join(campaign_days(promotions), "__day", "left").join(F.broadcast(holiday), "__day", "left")
+         .withColumn("promotion_id", F.array_max(F.filter("__spans", lambda s: s["since"] <= F.unix_micros("created_at")))["promotion_id"]))
+    source = (F.when(F.col("promotion_id").isNotNull(), "promotion")
                .when(F.col("__holiday"), "holiday").otherwise("normal"))
-    return j.select("order_id", "created_at", F.col("__promo").alias("promotion_id"), source.alias("order_source"),
-                    "stored_source",
-                    ((~source.eqNullSafe(F.col("stored_source")))
-                     | (~F.col("__promo").eqNullSafe(F.col("__stored_promo")))).alias("differs"))
+    return j.select("order_id", "created_at", "promotion_id", source.alias("order_source"), "stored_source",
+                    (~(source.eqNullSafe(F.col("stored_source")) & F.col("promotion_id").eqNullSafe(F.col("__stored")))).alias("differs"))
 
 
 def supplier_stability(suppliers: DataFrame, as_of="2023-12-31") -> DataFrame:

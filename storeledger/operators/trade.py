@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import attach_row, growth_or_zero, mean_of, ratio_or_zero, rnd
 from .analysis import SALE_STATUSES
-from .clickstream import parse_event_time
+from .clickstream import events_between
 from .dimensions import as_date, latest_version
 from .facts import promotion_discount_expr
 
@@ -113,8 +113,8 @@ def trade_30d(orders: DataFrame, lines: DataFrame, refunds: DataFrame, events: D
                                                  / F.col("__order_total").cast("double")).otherwise(F.lit(0.0))))
     ref = shares.groupBy("__key").agg(F.sum("__share").alias("refund_amount"),
                                       F.countDistinct("order_id").alias("refund_order_count"))
-    ev = (events.dropDuplicates(["behavior_id"]).where(F.col("item_id").isNotNull() & F.to_date(parse_event_time()).between(lo, hi))
-          .where(F.col("behavior_type").isin("cart", "favorite"))
+    ev = (events_between(events, lo, hi).where(F.col("item_id").isNotNull() & F.col("behavior_type").isin("cart", "favorite"))
+          .dropDuplicates(["behavior_id"])
           .select(F.col("item_id").alias("product_id"), "behavior_type"))
     ev = keyed(ev).groupBy("__key").agg(F.count(F.when(F.col("behavior_type") == "cart", 1)).alias("cart_count"),
                                         F.count(F.when(F.col("behavior_type") == "favorite", 1)).alias("wish_count"))

@@ -279,7 +279,7 @@ def user_activity_30d(spark: SparkSession, root: str, as_of: str = "2023-12-31")
 def product_funnel(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2023-12-31") -> DataFrame:
     """Per product: click funnel and paid orders with step rates."""
     t = _layers(spark, root).t
-    return clickstream.product_funnel(clickstream.clean_events(t.user_behavior), t.order_details, t.shop_orders,
+    return clickstream.product_funnel(clickstream.clean_events(t.user_behavior, start, end), t.order_details, t.shop_orders,
                                       start, end)
 
 
@@ -288,7 +288,9 @@ def product_funnel(spark: SparkSession, root: str, start: str = "2023-01-01", en
 def sales_period_summary(spark: SparkSession, root: str, start: str = "2023-12-02", end: str = "2023-12-31") -> DataFrame:
     """A range's totals against the range just before."""
     t = _layers(spark, root).t
-    return analysis.sales_period_summary(t.shop_orders, clickstream.clean_events(t.user_behavior), start, end)
+    first, last = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
+    events = clickstream.clean_events(t.user_behavior, str(first - (last - first) - datetime.timedelta(days=1)), end)
+    return analysis.sales_period_summary(t.shop_orders, events, start, end)
 
 
 def sales_trend(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:

@@ -61,13 +61,51 @@ def test_segmented_previous_matches_plain_lag(spark):
     rng = np.random.default_rng(3)
     data = [(int(k), int(t), int(rng.integers(0, 100))) for t, k in enumerate(rng.integers(0, 3, 300))]
     df = spark.createDataFrame(data, "k long, t long, v long").withColumn("seg", (F.col("t") / 37).cast("int"))
-    got = scale.segmented_previous(df, "k", "seg", ["t"], "v", "prev").select("t", "prev")
     want = df.select("t", F.lag("v").over(Window.partitionBy("k").orderBy("t")).alias("prev"))
-    assert sorted(got.collect()) == sorted(want.collect())
-    run = scale.segmented_running_sum(df, "k", "seg", ["t"], "v", "run").select("t", "run")
     want_run = df.select("t", F.sum("v").over(Window.partitionBy("k").orderBy("t")
                                               .rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
-    assert sorted(run.collect()) == sorted(want_run.collect())
+    for rows in (scale.BLOCK_ROWS, 4):  # with and without busy segments
+        got = scale.segmented_previous(df, "k", "seg", ["t"], "v", "prev", rows).select("t", "prev")
+        assert sorted(got.collect()) == sorted(want.collect())
+        run = scale.segmented_running_sum(df, "k", "seg", ["t"], "v", "run", rows).select("t", "run")
+        assert sorted(run.collect()) == sorted(want_run.collect())
+
+
+def test_ranks_of_split_groups_match_a_plain_sort(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(rng.integers(0, 3)), i, None if i % 17 == 0 else float(rng.integers(0, 9))) for i in range(300)]
+    df = spark.createDataFrame(rows, "day int, id long, score double")
+    place = Window.partitionBy("day").orderBy(F.col("score").desc_nulls_last(), "id")
+    want = sorted(df.select("id", F.row_number().over(place).alias("n")).collect())
+    for size in (scale.BLOCK_ROWS, 7):
+        assert sorted(scale.rank_in_groups(df, "score", ["day"], "id", "n", size).select("id", "n").collect()) == want
+    blocks = scale.split_busy_groups(df, ["day"], F.struct("id"), ["id"], rows=7).groupBy("day", "__block").count()
+    assert blocks.count() > 20
+
+
+def test_value_as_of_on_a_busy_day(spark):
+    rng = np.random.default_rng(9)
+    second = lambda: ts("2023-01-01 00:00:00") + dt.timedelta(seconds=int(rng.integers(0, 3 * 86_400 // 50)) * 50)
+    log = [(i, int(rng.integers(0, 2)), second(), i * 10) for i in range(150)]
+    probes = [(i, None if i % 40 == 0 else int(rng.integers(0, 3)), second()) for i in range(150)]
+    log_df = spark.createDataFrame(log, "log_id long, k long, at timestamp, price int")
+    probe_df = spark.createDataFrame(probes, "id long, k long, asked timestamp")
+    want = {i: max([(at, n, price) for n, own, at, price in log if own == k and at <= asked], default=(0, 0, None))[2] for i, k, asked in probes}
+    for size in (scale.BLOCK_ROWS, 5):
+        got = rules.value_as_of(probe_df, log_df, "k", "id", "asked", "at", "log_id", ["price"], size)
+        assert got.columns == ["id", "k", "asked", "__asof"]
+        assert {r.id: r["__asof"] and r["__asof"].price for r in got.collect()} == want
+
+
+def test_campaigns_that_overlap(spark):
+    day = lambda text: ts(f"2023-05-{text}:00")
+    windows = [(5, day("01 10:00"), day("03 10:00")), (3, day("02 12:00"), day("02 12:00")), (4, day("02 06:00"), day("02 18:00")),
+               (1, day("03 10:00"), day("03 09:00")), (9, day("01 00:00"), day("05 00:00"))]
+    promotions = spark.createDataFrame(windows, "promotion_id long, start_time timestamp, end_time timestamp")
+    times = ["01 09:59", "01 10:00", "02 05:59", "02 06:00", "02 12:00", "02 12:01", "02 18:00", "02 18:01", "03 10:00", "03 10:01", "05 00:00", "05 00:01"]
+    orders = spark.createDataFrame([(i, day(t), "normal", None) for i, t in enumerate(times)], "order_id long, created_at timestamp, order_source string, promotion_id long")
+    got = {r.order_id: r.promotion_id for r in rules.tag_campaigns(orders, promotions).collect()}
+    assert [got[i] for i in range(len(times))] == [9, 5, 5, 4, 3, 4, 4, 5, 5, 9, 9, None]
 
 
 def test_exact_quantiles_match_numpy(spark):
