@@ -288,6 +288,11 @@ def order_summary(orders: DataFrame) -> DataFrame:
                          F.col("created_at").alias("create_time"), F.to_date("created_at").alias("dt"))
 
 
+def user_spend_daily(orders: DataFrame) -> DataFrame:
+    """Per user and order day the list value of the orders: what the daily totals need of ``user_behavior_daily``."""
+    return orders.groupBy("user_id", "dt").agg(F.sum("order_amount").alias("total_amount"))
+
+
 def stock_daily_balance(logs: DataFrame, products: DataFrame, start="2022-01-01", end="2023-12-31",
                         outbound: Iterable[int] = (2,)) -> DataFrame:
     """Closing stock per product and day, carried over days without movements.

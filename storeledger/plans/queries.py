@@ -226,7 +226,7 @@ def operations_overall_daily(spark: SparkSession, root: str, start: str = "2022-
     """Daily operations overview over four summaries."""
     lay = _layers(spark, root, start=start, end=end)
     health = marts.inventory_health_daily(lay.stock_daily_balance, lay.product_sales_daily, start, end)
-    return marts.operations_overall_daily(lay.user_behavior_daily, lay.order_summary, health,
+    return marts.operations_overall_daily(summaries.user_spend_daily(lay.order_summary), lay.order_summary, health,
                                           lay.supplier_performance_daily, start, end)
 
 
