@@ -13,10 +13,12 @@ the search overlooks nothing. Candidates are verified by exact shingle containme
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shingles import shingle_hashes
+from .shingles import shingle_hashes, words
 
 #: Sketch hashes that may be broadcast (16 bytes each).
 BROADCAST_HASHES = 2_000_000
@@ -38,11 +40,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     """Pairs of document and benchmark item with at least ``least`` of the item's shingles in the document.
 
     Returns ``key``, ``item``, ``n_shingles`` of the item, ``n_found`` and
-    ``containment``. Items of fewer than ``size`` words match only documents that
-    consist of the same words. NULL or wordless texts never match; documents that
+    ``containment``. An item of fewer than ``size`` words is one shingle of its own length,
+    found wherever its words stand in this order. NULL or wordless texts never match; documents that
     share a key are compared one by one and the best match counts.
     """
-    items = items.where(F.col(item).isNotNull()).groupBy(F.col(item)).agg(F.max(item_text).alias(item_text))
+    items = (items.where(F.col(item).isNotNull()).groupBy(F.col(item)).agg(F.max(item_text).alias(item_text))
+                  .withColumn("length", F.least(F.size(words(F.col(item_text))), F.lit(size))))
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect() if r["length"])  # at most ``size`` values
+    return reduce(DataFrame.unionByName, [_find_items(docs, items.where(F.col("length") == n), key, text, item, item_text, least, n)
+                                          for n in lengths or [size]])
+
+
+def _find_items(docs: DataFrame, items: DataFrame, key: str, text: str, item: str, item_text: str, least: float, size: int) -> DataFrame:
+    """``find_contamination`` for items of at least ``size`` words."""
     sketches = item_sketches(items, item, item_text, least, size)
     listed = sketches.select("item", "hits", F.explode("sketch").alias("h"))
     bound = listed.agg(F.count("*").alias("n"), F.max("h").alias("top")).first()

@@ -43,6 +43,22 @@ def test_names_of_page_elements():
     assert main_text(parse(body + '<div class="main-menu">menu</div><div class="ads"><article class="comments">text</article></div></body>')) == "text"
 
 
+def test_what_is_not_the_article():
+    # made-up page parts
+    story = "<article><h1>News</h1><p>It rained.</p>{}<p>Then it stopped.</p></article>"
+    for extra in ('<div class="sidebar">Links</div>', '<div class="notice">We use cookies</div>', '<div class="ad-slot">Buy</div>',
+                  '<section class="comments"><article class="comment">First!</article></section>', "<article><h2>Other story</h2></article>"):
+        assert main_text(parse(story.format(extra))) == "News It rained. Then it stopped."
+        assert main_text(parse("<main>" + story.format("") + extra + "</main>")) == "News It rained. Then it stopped."
+    assert main_text(parse("<article><div>" + story.format("") + "</div></article>")) == "News It rained. Then it stopped."
+
+
+def test_template_of_a_small_host(spark):
+    rows = [(f"http://small.example/{i}", f"<div>Home Shop</div><div><h2>Today</h2><p>news {i}</div>") for i in range(2)]
+    got = extract_text(spark.createDataFrame([*rows, ("http://alone.example/", rows[0][1])], "url string, html string")).collect()
+    assert [r["text"] for r in sorted(got)] == ["Home Shop Today news 0", "Today news 0", "Today news 1"]
+
+
 def test_constant_lines_within_the_article():
     post = "<h2>Needed</h2><ul><li>{0} eggs</ul><h2>Steps</h2><p>beat {0}<p>Wait.<p>bake {0}"
     slots = f"<body><div>Home</div><h1>Shop</h1><div>{post}</div><div>Imprint</div></body>"
