@@ -34,6 +34,8 @@ from .text_arrays import shingle_sets, text_slices
 
 #: Set elements that one task joins at once.
 PART_ELEMENTS = 1_500_000
+#: At most so many groups of copies are broadcast: those with more than one row in so many.
+LARGE_CLASSES = 10_000
 
 
 class Tree:
@@ -144,8 +146,9 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
     measured = finish_step(keyed(docs, key, text).join(shared, "doc", "left")
                            .mapInArrow(measure, "doc long, n long, digest long, elements array<long>"))
     similar = measured.where("digest is not null")
-    classes = similar.groupBy("digest", "n").agg(F.min("doc").alias("first"))
-    sets = similar.join(classes, ["digest", "n"]).where("doc = first").select("doc", "n", "elements")
+    classes = similar.groupBy("digest", "n").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+    firsts = classes.select(F.col("first").alias("doc"), "digest", "n")
+    sets = similar.join(firsts, ["doc", "digest", "n"], "left_semi").select("doc", "n", "elements")
 
     elements = sets.select("doc", "n", F.explode("elements").alias("e"))
     common = elements.groupBy("e").agg(F.count("*").alias("df")).where("df > 1")
@@ -174,7 +177,12 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
 
     links = dealt.groupBy("block", "pair").applyInPandas(join, "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
-    members = (similar.select("doc", "digest", "n").join(classes, ["digest", "n"]).join(linked, "first", "left")
+    # texts with very many copies, fewer than LARGE_CLASSES, are looked up where their rows are
+    large = F.col("copies") > similar.count() // LARGE_CLASSES
+    copies, usual = similar.select("doc", "digest", "n"), classes.where(~large)
+    often = F.broadcast(classes.where(large))
+    placed = copies.join(often, ["digest", "n"]).unionByName(copies.join(often, ["digest", "n"], "left_anti").join(usual, ["digest", "n"]))
+    members = (placed.join(linked, "first", "left")
                       .groupBy("doc").agg(F.min(F.coalesce("component", "first")).alias("component")))
     return (measured.select("doc", "n").join(members, "doc", "left")
             .select(original_key().alias(key), F.col("n").alias("n_shingles"),
