@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs that build written layers; conventions follow ``warehouse_sql``."""
+"""Reference SQL (DuckDB dialect) for the jobs that build written layers and for stock ageing; conventions follow ``warehouse_sql``."""
 
 from __future__ import annotations
 
@@ -29,4 +29,15 @@ g AS (SELECT dt, payment_method, sum(a)::BIGINT AS attempt_count, sum(s)::BIGINT
 SELECT dt, payment_method, attempt_count, success_count, CASE WHEN attempt_count > 0 THEN success_count / attempt_count ELSE 0 END AS success_rate,
        paid_amount, refund_count, refund_amount, paid_amount - refund_amount AS net_amount FROM g"""
 
-QUERIES = {"restate_daily_sales": RESTATE_DAILY_SALES, "payment_warehouse_run": PAYMENT_WAREHOUSE_RUN}
+# one row for each unit on hand: units are numbered from the one received last
+STOCK_AGEING = f"""WITH m AS (SELECT product_id, change_type, change_quantity AS q, {_date('created_at')} AS d FROM inventory_logs
+           WHERE {_date('created_at')} <= DATE '2023-12-31' AND change_quantity > 0 AND change_type IN (1, 2, 3, 4)),
+s AS (SELECT product_id, sum(CASE WHEN change_type IN (1, 3) THEN q ELSE -q END) AS stock FROM m GROUP BY 1),
+u AS (SELECT product_id, d, row_number() OVER (PARTITION BY product_id ORDER BY d DESC) AS n FROM (
+        SELECT product_id, d, unnest(range(q)) FROM m WHERE change_type IN (1, 3))),
+k AS (SELECT u.product_id, stock, DATE '2023-12-31' - d AS age FROM u JOIN s ON u.product_id = s.product_id WHERE n <= stock)
+SELECT product_id, max(stock)::BIGINT AS stock, count(*) FILTER (age <= 30) AS units_30, count(*) FILTER (age BETWEEN 31 AND 60) AS units_60,
+       count(*) FILTER (age BETWEEN 61 AND 90) AS units_90, count(*) FILTER (age > 90) AS units_older, avg(age) AS avg_age_days,
+       max(age)::INT AS oldest_days FROM k GROUP BY 1"""
+
+QUERIES = {"stock_ageing": STOCK_AGEING, "restate_daily_sales": RESTATE_DAILY_SALES, "payment_warehouse_run": PAYMENT_WAREHOUSE_RUN}

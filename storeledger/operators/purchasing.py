@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import ratio_or_zero
+from .dimensions import as_date
 
 CANCELED = "canceled"
 #: Statuses of purchase orders whose pending items are still expected.
@@ -91,3 +92,26 @@ def replenishment_plan(products: DataFrame, logs: DataFrame, orders: DataFrame,
     return plan.select("product_id", "supplier_id", "stock", "on_order", "available", "reorder_point", "max_stock",
                        "suggested_quantity", "unit_cost",
                        (F.col("suggested_quantity") * F.col("unit_cost")).cast("decimal(24,2)").alias("estimated_cost"))
+
+
+def stock_ageing(logs: DataFrame, as_of="2023-12-31") -> DataFrame:
+    """How long each product's stock on hand has lain, to find goods that don't sell.
+
+    Goods leave in the order in which they came, so what is left are the units received last.
+    Receipts are summed per day first: a product has at most one row for each day it was
+    restocked, however busy it is.
+    """
+    day = as_date(as_of)
+    received, issued = F.col("change_type").isin(1, 3), F.col("change_type").isin(2, 4)
+    units = lambda which: F.coalesce(F.sum(F.when(which, F.col("change_quantity"))), F.lit(0)).cast("long")
+    daily = (logs.where((F.to_date("created_at") <= day) & (F.col("change_quantity") > 0) & (received | issued))
+                 .groupBy("product_id", F.to_date("created_at").alias("received_on")).agg(units(received).alias("received"), units(issued).alias("issued")))
+    latest_first = Window.partitionBy("product_id").orderBy(F.desc("received_on"))
+    left = (daily.withColumn("stock", F.sum(F.col("received") - F.col("issued")).over(Window.partitionBy("product_id")))
+                 .withColumn("later", F.sum("received").over(latest_first) - F.col("received"))
+                 .withColumn("units", F.greatest(F.lit(0), F.least("received", F.col("stock") - F.col("later"))))
+                 .where("stock > 0 AND units > 0").withColumn("age", F.datediff(day, "received_on")))
+    aged = lambda low, high: F.coalesce(F.sum(F.when(F.col("age").between(low, high), F.col("units"))), F.lit(0)).cast("long")
+    return left.groupBy("product_id").agg(
+        F.max("stock").alias("stock"), aged(0, 30).alias("units_30"), aged(31, 60).alias("units_60"), aged(61, 90).alias("units_90"),
+        aged(91, 10**6).alias("units_older"), (F.sum(F.col("units") * F.col("age")) / F.sum("units")).alias("avg_age_days"), F.max("age").alias("oldest_days"))

@@ -727,6 +727,11 @@ def purchase_receipt_match(spark: SparkSession, root: str) -> DataFrame:
     return purchasing.purchase_receipt_match(t.purchase_orders, t.purchase_order_items, t.inventory_logs)
 
 
+def stock_ageing(spark: SparkSession, root: str, as_of: str = "2023-12-31") -> DataFrame:
+    """Units of each product's stock by how long they have lain."""
+    return purchasing.stock_ageing(_layers(spark, root).t.inventory_logs, as_of)
+
+
 def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     """What to reorder from each supplier."""
     t = _layers(spark, root).t
