@@ -60,3 +60,19 @@ def referrer_sales(orders: DataFrame, events: DataFrame) -> DataFrame:
                 F.sum("actual_amount").cast("decimal(22,2)").alias("sales")))
     # a handful of sources per month
     return per.withColumn("share", ratio_or_zero("sales", F.sum("sales").over(Window.partitionBy("month"))))
+
+
+def abandoned_carts(events: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that a user put in the cart and did not order afterwards, to remind them.
+
+    Cancelled orders don't count. Carts and orders are each reduced to one row per user and
+    product before they meet, so a flash-sale product in very many carts is no hot key.
+    """
+    carts = (events.where((F.col("behavior_type") == "cart") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+             .withColumn("at", parse_event_time()).where(F.col("at").isNotNull()).dropDuplicates(["behavior_id"])
+             .groupBy("user_id", F.col("item_id").alias("product_id")).agg(F.count(F.lit(1)).alias("cart_count"), F.max("at").alias("last_cart_time")))
+    bought = (lines.select("order_id", "product_id").join(orders.where(F.col("order_status") != 4).select("order_id", "user_id", "created_at"), "order_id")
+              .groupBy("user_id", "product_id").agg(F.max("created_at").alias("last_order")))
+    left = (carts.join(bought, ["user_id", "product_id"], "left").where(F.col("last_order").isNull() | (F.col("last_order") < F.col("last_cart_time")))
+            .join(products.select("product_id", "product_name", "price"), "product_id", "left"))
+    return left.select("user_id", "product_id", "cart_count", "last_cart_time", F.col("last_order").isNotNull().alias("bought_before"), "product_name", "price")

@@ -162,7 +162,16 @@ SELECT p.category_id, p.dt, c.category_name, product_count, avg_turnover_days, a
        overstock_count, prev AS prev_turnover_rate, CASE WHEN n = 1 THEN 0.0 WHEN prev <> 0 THEN (avg_turnover_rate - prev) / prev END AS mom_rate
 FROM p LEFT JOIN product_categories c ON p.category_id = c.category_id"""
 
+ABANDONED_CARTS = f"""WITH c AS (SELECT DISTINCT behavior_id, user_id, item_id, {_parse()} AS t FROM user_behavior WHERE behavior_type = 'cart'),
+g AS (SELECT user_id, item_id AS product_id, count(*) AS cart_count, max(t) AS last_cart_time FROM c
+      WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT o.user_id, d.product_id, {_ts('o.created_at')} AS t FROM shop_orders o JOIN order_details d ON o.order_id = d.order_id WHERE o.order_status <> 4)
+SELECT g.*, EXISTS (SELECT 1 FROM b WHERE b.user_id = g.user_id AND b.product_id = g.product_id AND b.t < g.last_cart_time) AS bought_before,
+       p.product_name, p.price FROM g LEFT JOIN products p ON g.product_id = p.product_id
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.user_id = g.user_id AND b.product_id = g.product_id AND b.t >= g.last_cart_time)"""
+
 QUERIES = {
+    "abandoned_carts": ABANDONED_CARTS,
     "dim_user_history": DIM_USER_HISTORY, "dim_date": DIM_DATE, "land_category_feed": LAND_CATEGORY_FEED,
     "export_table_csv": EXPORT_TABLE_CSV, "offer_uplift": OFFER_UPLIFT, "order_completion_monthly": ORDER_COMPLETION_MONTHLY,
     "order_payment_reconciliation": ORDER_PAYMENT_RECONCILIATION, "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,

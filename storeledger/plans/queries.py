@@ -756,6 +756,12 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.user_retention(t.shop_users, t.user_login_logs)
 
 
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in users' carts."""
+    t = _layers(spark, root).t
+    return customers.abandoned_carts(t.user_behavior, t.shop_orders, t.order_details, t.products)
+
+
 def referrer_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales by the traffic source of the buyer's last visit."""
     t = _layers(spark, root).t
