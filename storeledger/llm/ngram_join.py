@@ -8,10 +8,9 @@ Two documents link when their sets overlap by a Jaccard similarity of at least
    few with any other are done.
 2. The rest are ordered with the rarest elements first. Linked sets share one of their
    first elements; what is connected through these forms a block.
-3. The sets of a block are stored in a prefix tree with the most common elements
-   first. A set is compared by walking the tree: partial overlaps are shared by all
-   sets below a node, and a subtree is left when the elements that remain cannot reach
-   the overlap needed, or when all of it is connected to the set already.
+3. The sets of a block are searched from link to link. Elements that many of them have
+   are compared as bits, 64 at a time, the others through lists of the sets that have
+   them. A set that a link has reached is not compared with others reached before.
 
 Equal sets are compared once. Blocks too large for a task are joined part by part.
 """
@@ -30,7 +29,7 @@ from .components import connected_components
 from .passages import keyed, original_key
 from .shared_keys import shared_keys
 from .steps import finish_step, release_shuffles
-from .text_arrays import shingle_sets, text_slices
+from .text_arrays import ragged, shingle_sets, text_slices
 
 #: Set elements that one task joins at once.
 PART_ELEMENTS = 1_500_000
@@ -38,75 +37,47 @@ PART_ELEMENTS = 1_500_000
 LARGE_CLASSES = 10_000
 
 
-class Tree:
-    """Prefix tree of sorted sequences; chains without branches are one node."""
-
-    __slots__ = ("run", "children", "members", "low", "high", "rest", "joined")
-
-    def __init__(self, sequences: list[list[int]], members: list[int], sizes: list[int], depth: int = 0):
-        """``sequences`` in lexicographic order; ``members`` and ``sizes`` go with them."""
-        first, last, end = sequences[0], sequences[-1], depth
-        while end < min(len(first), len(last)) and first[end] == last[end]:
-            end += 1
-        self.run = frozenset(first[depth:end])
-        self.low, self.high = min(sizes), max(sizes)
-        self.rest = max(map(len, sequences)) - end
-        self.joined = len(members) == 1
-        at = 0
-        while at < len(sequences) and len(sequences[at]) == end:
-            at += 1
-        self.members, self.children = members[:at], []
-        while at < len(sequences):
-            to = at + 1
-            while to < len(sequences) and sequences[to][end] == sequences[at][end]:
-                to += 1
-            self.children.append(Tree(sequences[at:to], members[at:to], sizes[at:to], end))
-            at = to
-
-    def any_member(self) -> int:
-        node = self
-        while not node.members:
-            node = node.children[0]
-        return node.members[0]
-
-
-def join_block(sequences: list[list[int]], sizes: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all linked sets of a block.
-
-    ``sequences`` hold each set's elements that other sets have too, in one global
-    order; ``sizes`` count all elements.
+def join_block(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all linked sets of a block, as places of their two sets.
+
+    ``sets`` hold each set's elements that other sets have too; ``sizes`` count all
+    elements. A set that is linked is reached from one that was reached before, and is
+    from then on compared only with those not reached yet.
     """
-    order = sorted(range(len(sequences)), key=sequences.__getitem__)
-    tree = Tree([sequences[i] for i in order], order, [sizes[i] for i in order])
-    parent, links = list(range(len(sequences))), []
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    def walk(node: Tree, own: frozenset, i: int, size: int, overlap: int) -> None:
-        if node.high * 100 < percent * size or node.low * percent > 100 * size:
-            return
-        if node.joined and root(node.any_member()) == root(i):
-            return
-        overlap += len(own & node.run)
-        reach = overlap + min(node.rest, len(own) - overlap)
-        if reach * (100 + percent) < percent * (size + max(node.low, -(-percent * size // 100))):
-            return
-        for other in node.members:
-            if overlap * (100 + percent) >= percent * (size + sizes[other]) and (a := root(i)) != (b := root(other)):
-                parent[max(a, b)] = min(a, b)
-                links.append((i, other))
-        for child in node.children:
-            walk(child, own, i, size, overlap)
-        if not node.joined and all(c.joined for c in node.children):
-            node.joined = len({root(m) for m in [*node.members, *(c.any_member() for c in node.children)]}) == 1
-
-    for i in order:
-        walk(tree, frozenset(sequences[i]), i, sizes[i], 0)
-    return links
+    count = len(sets)
+    row = np.repeat(np.arange(count), [len(s) for s in sets])
+    _, element, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # a bit for each common element
+    common = df * 64 >= count
+    often, bit = common[element], (np.cumsum(common) - 1)[element]
+    bits = np.zeros((int(common.sum()) + 63) // 64 * count, dtype=np.uint64)
+    np.bitwise_or.at(bits, (bit[often] >> 6) * count + row[often], np.uint64(1) << (bit[often] & 63).astype(np.uint64))
+    bits = bits.reshape(-1, count)
+    # a list of its sets for each of the others
+    rare = ~often & (df > 1)[element]
+    row, element = row[rare], element[rare]
+    own, holders = np.searchsorted(row, np.arange(count + 1)), row[np.argsort(element, kind="stable")]
+    lists = np.concatenate([[0], np.cumsum(np.bincount(element, minlength=len(df)))])
+
+    left, rest, reached = np.arange(count), bits, []
+    links: list[tuple[np.ndarray, np.ndarray]] = [(left[:0], left[:0])]
+    while len(left):
+        if reached:
+            i = reached.pop()
+        else:
+            i, left, rest = left[0], left[1:], rest[:, 1:]
+        overlap = np.bitwise_count(rest & bits[:, i, None]).sum(axis=0, dtype=np.int64)
+        if own[i] < own[i + 1]:
+            places, _ = ragged(lists, element[own[i]:own[i + 1]])
+            overlap += np.bincount(holders[places], minlength=count)[left]
+        linked = overlap * (100 + percent) >= percent * (sizes[i] + sizes[left])
+        if linked.any():
+            found = left[linked]
+            links.append((np.full(len(found), i), found))
+            reached.extend(found.tolist())
+            left, rest = left[~linked], rest[:, ~linked]
+    a, b = (np.concatenate(x) for x in zip(*links))
+    return a, b
 
 
 def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,14 +137,12 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
     part = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, "part").alias("i"), F.greatest(i, "part").alias("j")))
     dealt = (blocked.join(parts, "block").withColumn("part", part).withColumn("pair", F.explode(pairs))
-                    .select("block", "pair", "doc", "n", F.reverse("common")["e"].alias("e"), F.reverse("common")["df"].alias("df")))
+                    .select("block", "pair", "doc", "n", F.col("common")["e"].alias("e")))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        # the place in the global order, most common first, makes one number of document frequency and hash
-        sequences = [list(zip((-d).tolist(), e.tolist())) for d, e in zip(group["df"], group["e"])]
-        links = join_block(sequences, group["n"].tolist(), percent)
         docs_ = group["doc"].to_numpy()
-        return pd.DataFrame({"a": [docs_[i] for i, _ in links], "b": [docs_[j] for _, j in links]}, dtype="int64")
+        a, b = join_block(group["e"].tolist(), group["n"].to_numpy(), percent)
+        return pd.DataFrame({"a": docs_[a], "b": docs_[b]})
 
     links = dealt.groupBy("block", "pair").applyInPandas(join, "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("first"), "component")

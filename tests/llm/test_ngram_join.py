@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 
+import numpy as np
 import pytest
 
 from storeledger.llm.components import connected_components
-from storeledger.llm.ngram_join import keep_first, link_documents
+from storeledger.llm.ngram_join import join_block, keep_first, link_documents
 
 from .texts import SCHEMA, made_up_docs
 
@@ -47,6 +49,30 @@ def test_large_block_is_joined_in_parts(spark, monkeypatch):
     assert got == expected(rows)
 
 
+def test_large_group_of_near_copies():
+    """Thousands of versions of one text, about half of them near enough to link, take seconds."""
+    rng = np.random.default_rng(3)
+    n, length = 4000, 300
+    kept = rng.random((n, length)) > rng.uniform(0.01, 0.15, (n, 1))
+    sets = [np.flatnonzero(k) * 7919 for k in kept]
+    sizes = np.full(n, length)
+    begin = time.process_time()
+    a, b = join_block(sets, sizes, 80)
+    assert time.process_time() - begin < 60
+    overlap = kept.astype(np.float32) @ kept.T.astype(np.float32)
+    linked = overlap * 180 >= 80 * 2 * length
+    assert linked[a, b].all()
+    component = np.arange(n)
+    while (least := np.where(linked, component, n).min(axis=1).clip(max=component)).tolist() != component.tolist():
+        component = least
+    joined = np.arange(n)
+    while (joined[a] != joined[b]).any():
+        np.minimum.at(joined, b, joined[a])
+        np.minimum.at(joined, a, joined[b])
+    assert joined.tolist() == component.tolist()
+    assert 1000 < np.bincount(component).max() < n - 100
+
+
 def test_keep_first_and_odd_tables(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "one and the same text of several words"
