@@ -60,6 +60,23 @@ def first_four(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def promising_stretches(raw: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Stretches that may share a ``width``-byte window: its first and its last bytes, more than half of it, occur twice.
+
+    No stretch with a repeated window is left out; which windows repeat is up to the suffix order.
+    """
+    part = 1 << (width.bit_length() - 1)
+    hashes = rolling_hash(raw, part)
+    place = np.uint64(len(hashes).bit_length())
+    packed = np.sort(hashes >> place << place | np.arange(len(hashes), dtype=np.uint64))
+    same = np.flatnonzero(packed[1:] >> place == packed[:-1] >> place)
+    order = packed & ((np.uint64(1) << place) - np.uint64(1))
+    twice = np.zeros(len(hashes), dtype=bool)
+    twice[order[same]] = twice[order[same + 1]] = True
+    windows = np.flatnonzero(twice[:len(twice) - width + part] & twice[width - part:])
+    return np.unique(np.searchsorted(offsets, windows, side="right") - 1)
+
+
 def repeated_windows(raw: np.ndarray, offsets: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
     """Places of ``width``-byte windows that also start in a stretch with a smaller owner."""
     size = np.diff(offsets)
@@ -125,7 +142,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, key: str = "doc_id"
         return row[first], least[first], begin - offsets[row[first]], begin, inside[last] + window
 
     def index_shard(raw: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> Found:
-        return spans_of(repeated_windows(raw, offsets, owner, window), window, offsets)
+        picked = promising_stretches(raw, offsets, window)
+        if not len(picked):
+            return spans_of(picked, window, offsets)
+        take, own = ragged(offsets, picked)
+        return spans_of(take[repeated_windows(raw[take], own, owner[picked], window)], window, offsets)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

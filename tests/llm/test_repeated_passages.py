@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from storeledger.llm import passages, prefix_free
 from storeledger.llm.fm_index import remove_repeated_words
-from storeledger.llm.prefix_free import remove_repeated_bytes
+from storeledger.llm.prefix_free import promising_stretches, remove_repeated_bytes
 
 from .texts import SCHEMA, made_up_docs
 
@@ -91,3 +92,22 @@ def test_passage_in_very_many_documents(spark, monkeypatch):
     got = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "n_removed").collect()
     gone = expected({r[0]: r[1] for r in rows}, 50)
     assert {r["doc_id"]: r["n_removed"] for r in got} == {doc: sum(marks) for doc, marks in gone.items()}
+
+
+def test_only_stretches_that_may_repeat_are_sorted():
+    """Sharing a short string is not enough; sharing a window, even its last place, is."""
+    rng = np.random.default_rng(11)
+    letters = [rng.integers(97, 123, 80, dtype=np.uint8) for _ in range(400)]
+    for body in letters:
+        body[30:50] = letters[0][30:50]
+    letters[7][30:] = letters[3][30:]
+    letters[9][:50] = letters[5][30:]
+    letters[12][:49], letters[12][49] = letters[11][:49], 65
+    raw, offsets = np.concatenate(letters), np.arange(401) * 80
+    picked = promising_stretches(raw, offsets, 50)
+    windows = {}
+    for i, body in enumerate(letters):
+        for at in range(31):
+            windows.setdefault(body[at:at + 50].tobytes(), set()).add(i)
+    repeated = set().union(*(w for w in windows.values() if len(w) > 1))
+    assert repeated == {3, 5, 7, 9} and repeated <= set(picked.tolist()) and len(picked) < 10
