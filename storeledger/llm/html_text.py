@@ -7,8 +7,8 @@ The pages of a host are brought together in groups of bounded size, and each is
 with the one before it; the counts of all groups together decide what is constant.
 
 A page's text is all of its ``article`` or ``main`` if it marks one; of several articles, the
-longest counts, and articles within it (comments, other stories) don't. On other pages it
-is what stands in the content slots, with the constant headings and lines among it.
+one with the most text outside the template counts, and articles within it (comments, other
+stories) don't. On other pages it is what stands in the content slots, with the constant headings and lines among it.
 Menus, headers, footers, adverts, forms, scripts, styles and reader comments never
 belong to it.
 """
@@ -205,41 +205,15 @@ def _hosts(urls: Column | str) -> Column:
     return hosts(urls)
 
 
-def hosts_without_marks(pages: DataFrame) -> DataFrame:
-    """``host`` and ``groups`` for every host with a page that does not mark its article.
-
-    Only such pages need a template. The pages of a host are dealt to so many groups.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        unmarked: Counter = Counter()
-
-        def counted():
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64()), pa.array([unmarked[h] for h in total], pa.int64())],
-                ["host", "pages", "unmarked"])
-
-        for batch in batches:
-            for address, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                host = host_of(address)
-                total[host] += 1
-                unmarked[host] += not has_content(parse(page.as_py()))
-            if len(total) > _VOTES_HELD:
-                yield counted()
-                total.clear()
-                unmarked.clear()
-        yield counted()
-
-    counts = pages.mapInArrow(count, "host string, pages long, unmarked long").groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("unmarked").alias("unmarked"))
-    return (counts.where((F.col("unmarked") > 0) & (F.col("pages") > LEAST_PAGES))
+def shared_hosts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``groups`` for every host with pages to compare, which are dealt to so many groups."""
+    counts = pages.groupBy(_hosts("url").alias("host")).agg(F.count("*").alias("pages"))
+    return (counts.where(F.col("pages") > LEAST_PAGES)
                   .select("host", F.ceil(F.col("pages") / GROUP_PAGES).cast("long").alias("groups")))
 
 
 def learn_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """The texts that stay the same from page to page: ``host``, ``constants`` (path and text).
-
-    Hosts whose pages all mark their article have none.
-    """
+    """The texts that stay the same from page to page of a host: ``host``, ``constants`` (path and text)."""
     release_shuffles(pages.sparkSession)
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +239,7 @@ def learn_templates(pages: DataFrame, url: str = "url", html: str = "html") -> D
         for batch in batches:
             for host, part, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3)):
                 tree = parse(page.as_py())
-                text = main_text(tree)
+                text = main_text(tree, every=True)
                 if group == (host, part):
                     if text == known:
                         continue  # a copy of the same page shows nothing about the template
@@ -280,7 +254,7 @@ def learn_templates(pages: DataFrame, url: str = "url", html: str = "html") -> D
         yield counted()
 
     rows = pages.select(F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html")).where("html is not null")
-    hosts = finish_step(hosts_without_marks(rows))
+    hosts = finish_step(shared_hosts(rows))
     if (hosts.agg(F.sum(F.length("host"))).first()[0] or 0) <= BROADCAST_LETTERS:
         hosts = F.broadcast(hosts)
     mark = F.xxhash64("html")
@@ -303,30 +277,37 @@ def has_content(node: Node, asides: bool = True) -> bool:
     return node.content or any(has_content(c, asides) for c in node.children())
 
 
-def other_articles(tree: Node, asides: bool) -> set[int]:
-    """Elements (by ``id``) of articles other than the page's own: all but the longest, and those within it."""
+def other_articles(tree: Node, asides: bool, constants: frozenset[str] = frozenset()) -> set[int]:
+    """Elements (by ``id``) of articles other than the page's own, and those within it.
+
+    Its own is the one with the most text that isn't template, or the longest if all are.
+    """
     others: set[int] = set()
 
-    def letters(node: Node, found: list[tuple[int, Node]]) -> int:
-        """Letters of an element without the articles in it, which are added to ``found``."""
+    def letters(node: Node, path: str, found: list[tuple[int, int, Node]]) -> tuple[int, int]:
+        """Letters of an element that vary, and all, without the articles in it, which are added to ``found``."""
         if node.skipped or (node.aside and not asides):
-            return 0
+            return 0, 0
+        path = f"{path}/{node.key}"
+        inner = found if node.tag != "article" else []
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        below = [letters(c, path, inner) for c in node.children()]
+        varying = sum(v for v, _ in below) + (0 if own and constants and f"{path}\n{node.own_text()}" in constants else own)
+        own += sum(n for _, n in below)
         if node.tag != "article":
-            return sum(len(p.strip()) if isinstance(p, str) else letters(p, found) for p in node.parts)
-        inner: list[tuple[int, Node]] = []
-        own = sum(len(p.strip()) if isinstance(p, str) else letters(p, inner) for p in node.parts)
+            return varying, own
         if own or not inner:
-            others.update(id(n) for _, n in inner)
-            found.append((own, node))
+            others.update(id(n) for *_, n in inner)
+            found.append((varying, own, node))
         else:  # only a frame around others
             found.extend(inner)
-        return 0
+        return 0, 0
 
-    articles: list[tuple[int, Node]] = []
-    letters(tree, articles)
+    articles: list[tuple[int, int, Node]] = []
+    letters(tree, "", articles)
     if articles:
-        longest = max(articles, key=lambda a: a[0])[1]
-        others.update(id(n) for _, n in articles if n is not longest)
+        longest = max(articles, key=lambda a: a[:2])[2]
+        others.update(id(n) for *_, n in articles if n is not longest)
     return others
 
 
@@ -356,12 +337,15 @@ def template_parts(node: Node, path: str, constants: frozenset[str]) -> tuple[bo
     return (varies if text or parts else None), template
 
 
-def main_text(tree: Node, constants: frozenset[str] = frozenset()) -> str:
-    """Text of the article if the page marks it, else all but the template; blocks joined by one space."""
+def main_text(tree: Node, constants: frozenset[str] = frozenset(), every: bool = False) -> str:
+    """Text of the article if the page marks it, else all but the template; blocks joined by one space.
+
+    With ``every``, other articles are kept too.
+    """
     out: list[str] = []
     marked = has_content(tree)
     asides = not has_content(tree, asides=False)  # an article may stand in an odd place, if there is no other
-    others = other_articles(tree, asides)
+    others = set() if every else other_articles(tree, asides, constants)
     template = {id(node) for node in template_parts(tree, "", constants)[1]} if constants and not marked else frozenset()
 
     def walk(node: Node, inside: bool) -> None:

@@ -73,6 +73,14 @@ def test_constant_lines_within_the_article():
     assert main_text(parse(marked.format(3)), constants) == whole
 
 
+def test_template_tells_the_article_from_a_repeated_one(spark):
+    # made-up pages that all carry the same long notice as an article
+    page = "<body><article><h2>About us</h2><p>{}</article><article><h1>News</h1><p>It rained {} times.</article></body>"
+    rows = [(f"http://a.example/{i}", page.format("We sell umbrellas. " * 9, i)) for i in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == [f"News It rained {i} times." for i in range(6)]
+
+
 def test_template_larger_than_the_articles(spark):
     page = "<style>{0}</style><body><div>{1}</div><div><p>news {2}</div></body>"
     rows = [(f"http://a.example/{i}", page.format("p{margin:0}" * 50, "Home Shop Contact " * 20, i)) for i in range(12)]
