@@ -8,6 +8,7 @@ import time
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from storeledger.llm.components import connected_components
 from storeledger.llm.ngram_join import join_block, keep_first, link_documents
 
@@ -49,6 +50,14 @@ def test_large_block_is_joined_in_parts(spark, monkeypatch):
     assert got == expected(rows)
 
 
+def least_reached(linked):
+    """The first row that each row of a link matrix reaches."""
+    component = np.arange(len(linked))
+    while (least := np.where(linked, component, len(linked)).min(axis=1).clip(max=component)).tolist() != component.tolist():
+        component = least
+    return component
+
+
 def test_large_group_of_near_copies():
     """Thousands of versions of one text, about half of them near enough to link, take seconds."""
     rng = np.random.default_rng(3)
@@ -62,9 +71,7 @@ def test_large_group_of_near_copies():
     overlap = kept.astype(np.float32) @ kept.T.astype(np.float32)
     linked = overlap * 180 >= 80 * 2 * length
     assert linked[a, b].all()
-    component = np.arange(n)
-    while (least := np.where(linked, component, n).min(axis=1).clip(max=component)).tolist() != component.tolist():
-        component = least
+    component = least_reached(linked)
     joined = np.arange(n)
     while (joined[a] != joined[b]).any():
         np.minimum.at(joined, b, joined[a])
@@ -73,6 +80,21 @@ def test_large_group_of_near_copies():
     assert 1000 < np.bincount(component).max() < n - 100
 
 
+def test_corpus_with_a_large_group_of_near_copies(spark):
+    """The stage that drops near copies keeps the first of each group, and takes seconds for thousands."""
+    rng = np.random.default_rng(4)
+    n, length = 3000, 304
+    changed = rng.random((n, length)) < rng.uniform(0.002, 0.04, (n, 1))
+    rows = [(i, " ".join(f"new{i}x{k}" if c else f"word{k}" for k, c in enumerate(own)), None, None, None) for i, own in enumerate(changed.tolist())]
+    begin = time.monotonic()
+    got = {r["doc_id"] for r in drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert time.monotonic() - begin < 120
+    whole = ~np.lib.stride_tricks.sliding_window_view(changed, 5, axis=1).any(axis=2)
+    overlap = whole.astype(np.float32) @ whole.T.astype(np.float32)
+    component = least_reached(overlap * 180 >= 80 * 2 * (length - 4))
+    assert got == set(component.tolist()) and 100 < len(got) < n - 500
+
+
 def test_keep_first_and_odd_tables(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "one and the same text of several words"
