@@ -93,7 +93,8 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= size)
     profiles: dict[str, list] = {}
-    for row in top.orderBy("lang", "rank").toLocalIterator():
+    # collected at once: shuffle files may be gone when an iterator asks for its next part
+    for row in top.orderBy("lang", "rank").collect():
         profiles.setdefault(row["lang"], []).append(row["gram"])
     return profiles
 

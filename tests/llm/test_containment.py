@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storeledger.llm.decontamination import drop_contaminated, find_contamination
 from storeledger.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_all, resemblance
 from storeledger.llm.language_id import UNDETERMINED, identify_language, learn_profiles
+from storeledger.llm.steps import release_shuffles
 
 from .texts import SCHEMA, made_up_docs
 
@@ -69,3 +70,18 @@ def test_languages_of_held_out_texts(spark):
     odd = spark.createDataFrame([(0, None), (1, ""), (2, "12 + 3"), (3, "THE HOUSE")], "doc_id long, text string")
     assert [r["lang_pred"] for r in sorted(identify_language(odd, profiles).collect())] == [UNDETERMINED] * 3 + ["en"]
     assert identify_language(odd.limit(0), profiles).count() == 0
+
+
+def test_profiles_are_counted_once(spark):
+    """Each text is read once, also where shuffle files go as soon as a job has ended."""
+    release_shuffles(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.range(400).selectExpr("concat('some words ', id) AS text", "concat('l', id % 40) AS lang").mapInArrow(count, "text string, lang string")
+    assert len(learn_profiles(docs)) == 40
+    assert read.value == 400
