@@ -33,7 +33,7 @@ KEEP = 1_000_000
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space; each distinct word is encoded once."""
+    """A tokenizer that drops white space; each distinct word is encoded once, whatever its case and the punctuation after it."""
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -43,29 +43,49 @@ class WordTokenizer:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids(" a  b\n") != ids("a") + ids("b"):
             raise ValueError(f"{file} gives white space ids of its own, so words can't be encoded one by one")
+        self.folds = ids("Ab") == ids("ab")
+        self.splits = ids("ab.\"") == ids("ab") + ids(".\"")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
         self.places: dict[str, int] = {}
         self.ids, self.offsets = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
+    def _parts(self, words: pa.Array) -> pa.ListArray:
+        """Each word in lower case and without the punctuation at its end, which follows as a part of its own, where the ids stay the same."""
+        plain = words
+        if self.folds:  # other letters may have marks that only one case joins
+            plain = pc.if_else(pc.string_is_ascii(plain), pc.ascii_lower(plain), plain)
+        if self.splits:  # a capital may become a letter and a mark, which belongs to the punctuation
+            plain = pc.replace_substring_regex(plain, r"([A-Z\p{Ll}])([!-/:-@\[-`{-~]+)$", r"\1 \2")
+        for token in self.added:
+            plain = pc.if_else(pc.match_substring(words, token, ignore_case=True), words, plain)
+        return pc.ascii_split_whitespace(plain)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text starts."""
         words = pc.ascii_split_whitespace(texts)
         bounds = words.offsets.to_numpy()
-        coded = words.flatten().dictionary_encode()
+        whole = words.flatten().dictionary_encode()
+        parts = self._parts(whole.dictionary)
+        coded = parts.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.places) > KEEP:
             self._clear()
         fresh = [w for w in distinct if w not in self.places]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        found = []
+        for first in range(0, len(fresh), 1000):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(fresh[first:first + 1000], add_special_tokens=False)]
         self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh))))
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for own in found for i in own), dtype=np.uint32, count=int(sizes.sum()))])
         places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))
         take, at = ragged(self.offsets, places[coded.indices.to_numpy()])
-        return self.ids[take], at[bounds - bounds[0]]
+        ids, at = self.ids[take], at[parts.offsets.to_numpy()]
+        take, at = ragged(at, whole.indices.to_numpy())
+        return ids[take], at[bounds - bounds[0]]
 
 
 @lru_cache(maxsize=1)

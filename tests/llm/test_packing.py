@@ -57,6 +57,16 @@ def test_ids_of_words():
         WordTokenizer(os.path.join(os.path.dirname(WORDS), "byte_bpe_50k.json"))
 
 
+def test_a_word_is_encoded_once_in_any_case():
+    words = WordTokenizer(WORDS)
+    words.encode(pa.array(["Stone stone, STONE. (stone", "stone! stone."]))
+    assert set(words.places) == {"stone", ",", ".", "!", "(stone"}
+    texts = ["<|EndOfText|>. x<|endoftext|>, <|STARTOFTEXT|>", "H\u0331. h\u0331 T\u0308, I\u0307! \u0130. \u00c9t\u00e9; e\u0301.", "dogs' don't. DON'T' x's's. a-b.- 'S. s'", "12. a1.. \u6f22. \u2167. a.\u0338 =\u0338", "A.B.c.'s"]
+    plain = Tokenizer.from_file(WORDS)
+    ids, at = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_documents(spark):
     rows = made_up_docs(4, 80)
     docs = spark.createDataFrame(rows + rows[:3] + [(None, "no id", None, None, 5)], SCHEMA).selectExpr("*", "1 as start", "2 as key")
