@@ -122,9 +122,10 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5, key: str
     sets = similar.join(firsts, ["doc", "digest", "n"], "left_semi").select("doc", "n", "elements")
 
     elements = sets.select("doc", "n", F.explode("elements").alias("e"))
-    common = elements.groupBy("e").agg(F.count("*").alias("df")).where("df > 1")
+    common = elements.groupBy("e").agg(F.count("*").alias("df")).where("df > 1").hint("shuffle_hash")
+    # elements of a set lie far apart here, so they are brought together before they are collected
     ordered = finish_step(
-        elements.join(common, "e").groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("df", "e"))).alias("common"))
+        elements.join(common, "e").repartition("doc").groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("df", "e"))).alias("common"))
         .where(F.size("common") > 0).withColumn("open", F.size("common") - F.col("n") + (F.col("n") - F.ceil(F.col("n") * percent / 100)) + 1)
         .where("open > 0"))
     first = ordered.select("doc", F.explode(F.slice("common", F.lit(1), F.col("open").cast("int"))["e"]).alias("e"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLDED_CODE = _BYTE_CODE[_FOLD]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,6 +85,19 @@ class Words:
     first: np.ndarray
 
 
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 1 to ``length`` of the hash step, and powers 0 to ``length`` - 1 of its inverse."""
+    back = np.full(length, _STEP_BACK, dtype=np.uint64)
+    back[0] = 1
+    return np.cumprod(np.full(length, _STEP, dtype=np.uint64)), np.cumprod(back)
+
+
+@lru_cache(maxsize=1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Those for a slice of usual size."""
+    return _powers(SLICE_BYTES)
+
+
 def find_words(raw: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
     """Split a slice into words; ``fold_case`` lower-cases A to Z before hashing."""
     rows = len(offsets) - 1
@@ -89,28 +105,25 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, fold_case: bool = False) ->
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), none, none, none, np.zeros(rows + 1, dtype=np.int64))
     inside = ~_SEPARATOR[raw]
-    before = np.empty_like(inside)
-    before[0] = False
-    before[1:] = inside[:-1]
-    cuts = offsets[:-1][offsets[:-1] < len(raw)]
-    before[cuts] = False
-    start = np.flatnonzero(inside & ~before)
-    after = np.empty_like(inside)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    after[cuts[cuts > 0] - 1] = False
-    end = np.flatnonzero(inside & ~after) + 1
-    length = end - start
+    edge = np.empty(len(raw) + 1, dtype=bool)
+    edge[0], edge[-1] = inside[0], inside[-1]
+    np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
+    edges = np.flatnonzero(edge)
+    # where rows touch without a separator, one word ends and another starts
+    cuts = np.unique(offsets[(offsets > 0) & (offsets < len(raw))])
+    cuts = cuts[inside[cuts] & inside[cuts - 1]]
+    if len(cuts):
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
+    start, end = edges[::2], edges[1::2]
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(rows), np.diff(first))
-    if not len(start):
-        return Words(np.zeros(0, dtype=np.uint64), start, end, row, first)
-    begins = np.cumsum(length) - length
-    place = np.arange(length.sum()) - np.repeat(begins, length)
-    power = np.cumprod(np.full(int(length.max()), _STEP, dtype=np.uint64))
-    codes = _BYTE_CODE[_FOLD[raw[inside]] if fold_case else raw[inside]]
-    hashes = np.add.reduceat(codes * power[place], begins)
-    return Words(mix(hashes + length.astype(np.uint64)), start, end, row, first)
+    # a word's hash is a difference of running sums, moved back to the start of the slice
+    forth, back = _powers(len(raw)) if len(raw) > SLICE_BYTES else _slice_powers()
+    codes = (_FOLDED_CODE if fold_case else _BYTE_CODE)[raw]
+    total = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(codes * forth[:len(raw)], out=total[1:])
+    hashes = (total[end] - total[start]) * back[start]
+    return Words(mix(hashes + (end - start).astype(np.uint64)), start, end, row, first)
 
 
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -124,6 +137,14 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for the many short arrays here much faster than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """Per row the sorted distinct hashes of its ``size``-word shingles.
 
@@ -135,7 +156,7 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nda
     out = []
     for a, b in zip(words.first[:-1], words.first[1:]):
         if b - a >= size:
-            out.append(np.unique(grams[a:b - size + 1]))
+            out.append(distinct(grams[a:b - size + 1]))
         elif b > a:
             whole = ngram_hashes(words.hashes[a:b], int(b - a))
             out.append(mix(whole + np.uint64(b - a)))
